@@ -37,6 +37,10 @@ def _norm(v, digits):
             return _norm(v.item(), digits)
         except (ValueError, AttributeError):
             pass
+    if isinstance(v, dict):
+        return tuple((k, _norm(x, digits)) for k, x in v.items())
+    if hasattr(v, "asDict"):
+        return tuple((k, _norm(x, digits)) for k, x in v.asDict().items())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist"):
