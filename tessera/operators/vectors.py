@@ -144,22 +144,57 @@ def lloyd(df: DataFrame, col: str, centres: np.ndarray, max_steps: int = 50):
 
 # --- exact nearest neighbours ---------------------------------------------------
 
+def _pairwise(a: np.ndarray, b: np.ndarray, chunk: int = 256) -> np.ndarray:
+    out = np.empty((len(a), len(b)))
+    for i in range(0, len(a), chunk):
+        out[i:i + chunk] = np.sqrt(((a[i:i + chunk, None, :] - b[None, :, :]) ** 2).sum(-1))
+    return out
+
+
+def _nearest_in_group(k: int, keep_ties: bool):
+    """Per group: queries (side 0) against members (side 1); keep each query's k nearest (ties kept)."""
+    def run(batch: pd.DataFrame) -> pd.DataFrame:
+        qs, ms = batch[batch["side"] == 0], batch[batch["side"] == 1]
+        empty = pd.DataFrame({"q": pd.Series([], dtype="int64"), "o": pd.Series([], dtype="int64"),
+                              "dist": pd.Series([], dtype="float64")})
+        if qs.empty or ms.empty:
+            return empty
+        a = np.vstack(qs["v"].to_numpy()).astype(np.float64)
+        b = np.vstack(ms["v"].to_numpy()).astype(np.float64)
+        qid, oid = qs["id"].to_numpy(), ms["id"].to_numpy()
+        d = _pairwise(a, b)
+        d[qid[:, None] == oid[None, :]] = np.inf
+        parts = []
+        for i in range(len(qid)):
+            row = d[i]
+            finite = np.isfinite(row)
+            if not finite.any():
+                continue
+            kk = min(k, int(finite.sum()))
+            kth = np.partition(row[finite], kk - 1)[kk - 1]
+            keep = np.flatnonzero(row <= kth)
+            parts.append(pd.DataFrame({"q": qid[i], "o": oid[keep], "dist": row[keep]}))
+        return pd.concat(parts, ignore_index=True) if parts else empty
+    return run
+
+
 def exact_neighbours(df: DataFrame, key: str, col: str, k: int, keep_ties: bool = False,
                      blocks: int | None = None, seed: int = 7) -> DataFrame:
     """Exact k nearest other vectors of every vector (Euclidean), without comparing all pairs.
 
     Vectors are grouped into blocks around k-means centres; r_b is a block's
-    radius. Pass 1 compares each vector with its own block and takes the k-th
-    distance found as an upper bound U. Pass 2 visits only other blocks whose
-    lower bound d(q, centre_b) - r_b is at most U (triangle inequality), so no
-    closer vector is missed. Ties in distance are broken by the smaller key, or
-    kept whole with ``keep_ties`` (every vector within the k-th distance).
-    Returns (q, o, dist).
+    radius. Pass 1 compares each vector with its own block (one task per
+    block, distances in NumPy) and takes the k-th distance found as an upper
+    bound U. Pass 2 sends each vector only to the other blocks whose lower bound
+    d(q, centre_b) - r_b is at most U (triangle inequality), so no closer vector
+    is missed; each target block is one task. Ties in distance are broken by
+    the smaller key, or kept whole with ``keep_ties`` (every vector within the
+    k-th distance). Returns (q, o, dist).
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    pts = df.select(F.col(key).alias("q"), as_doubles(col).alias("v")).cache()
+    pts = df.select(F.col(key).cast("long").alias("id"), as_doubles(col).alias("v")).cache()
     n = pts.count()
     nb = blocks or max(1, min(256, n // max(8 * k, 1)))
     if nb > 1:
@@ -168,33 +203,36 @@ def exact_neighbours(df: DataFrame, key: str, col: str, k: int, keep_ties: bool
     else:
         centres = np.zeros((1, len(pts.first()["v"])))
     near = nearest_centre(F.col("v"), centres)
-    blocked = pts.select("q", "v", near["cluster"].alias("b"), F.sqrt(near["d2"]).alias("db")).cache()
+    blocked = pts.select("id", "v", near["cluster"].alias("b"), F.sqrt(near["d2"]).alias("db")).cache()
     radius = {r["b"]: r["r"] for r in blocked.groupBy("b").agg(F.max("db").alias("r")).collect()}
-    rad = [float(radius.get(i, -1.0)) for i in range(len(centres))]
-
-    def dist(a: str, b: str) -> Column:
-        return F.sqrt(F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y)),
-                                  F.lit(0.0), lambda acc, x: acc + x))
-
-    left = blocked.select("q", F.col("v").alias("vq"), F.col("b").alias("bq"))
-    right = blocked.select(F.col("q").alias("o"), F.col("v").alias("vo"), F.col("b").alias("bo"))
-    own = (left.join(right, left.bq == right.bo).where(F.col("q") != F.col("o"))
-           .select("q", "o", "bq", dist("vq", "vo").alias("dist")))
+    rad = np.array([float(radius.get(i, -1.0)) for i in range(len(centres))])
+    schema = "q long, o long, dist double"
+    run = _nearest_in_group(k, keep_ties)
+    both = blocked.select("id", "v", "b", F.lit(0).alias("side")).unionByName(
+        blocked.select("id", "v", "b", F.lit(1).alias("side")))
+    own = both.groupBy("b").applyInPandas(run, schema).cache()
     rank = Window.partitionBy("q").orderBy("dist", "o")
     bound = (own.withColumn("__r", F.row_number().over(rank)).where(F.col("__r") == k)
-             .select("q", F.col("dist").alias("U")))
-    # lower bound to each other block, kept only where it can beat U
-    cdist = F.array(*[F.struct(F.lit(i).alias("b"),
-                               (F.sqrt(_sqdist(F.col("v"), c)) - F.lit(rad[i])).alias("lb"))
-                      for i, c in enumerate(centres) if rad[i] >= 0])
-    probes = (blocked.join(bound, "q", "left")
-              .select("q", "v", "b", F.coalesce("U", F.lit(float("inf"))).alias("U"),
-                      F.explode(cdist).alias("p"))
-              .where((F.col("p.b") != F.col("b")) & (F.col("p.lb") <= F.col("U") * (1 + 1e-12) + 1e-12))
-              .select("q", F.col("v").alias("vq"), F.col("p.b").alias("bo")))
-    other = (probes.join(right, "bo").where(F.col("q") != F.col("o"))
-             .select("q", "o", dist("vq", "vo").alias("dist")))
-    cand = own.select("q", "o", "dist").unionByName(other)
+             .select(F.col("q").alias("id"), F.col("dist").alias("U")))
+
+    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for bt in batches:
+            if bt.empty:
+                continue
+            x = np.vstack(bt["v"].to_numpy()).astype(np.float64)
+            lb = np.sqrt(((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)) - rad[None, :]
+            u = bt["U"].fillna(np.inf).to_numpy()[:, None]
+            ok = (lb <= u * (1 + 1e-12) + 1e-12) & (rad[None, :] >= 0) & (
+                np.arange(len(centres))[None, :] != bt["b"].to_numpy()[:, None])
+            rows, cols = np.nonzero(ok)
+            yield pd.DataFrame({"id": bt["id"].to_numpy()[rows], "v": list(x[rows]), "b": cols.astype("int32"),
+                                "side": 0})
+
+    probes = (blocked.join(bound, "id", "left").select("id", "v", "b", "U")
+              .mapInPandas(probe, "id long, v array<double>, b int, side int"))
+    members = blocked.select("id", "v", F.col("b").cast("int").alias("b"), F.lit(1).alias("side"))
+    other = probes.unionByName(members).groupBy("b").applyInPandas(run, schema)
+    cand = own.unionByName(other)
     if keep_ties:
         kth = cand.withColumn("__r", F.row_number().over(rank)).where(F.col("__r") == k).select(
             "q", F.col("dist").alias("__kd"))
