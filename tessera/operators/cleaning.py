@@ -87,3 +87,74 @@ def permute_column(df: DataFrame, column: str, key: str, seed: int) -> DataFrame
                                [F.col("__h"), F.col(key)], "__pos").select("__pos", column)
     moved = by_key.join(by_hash, "__pos").select(key, column)
     return rest.join(moved, key).select(*df.columns)
+
+
+def missing_by_row(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """0/1 missing indicators per column and their count per row."""
+    flags = [F.col(c).isNull().cast("int").alias(f"{c}_missing") for c in cols]
+    out = df.select("*", *flags)
+    return out.withColumn("missing", sum((F.col(f"{c}_missing") for c in cols), F.lit(0)))
+
+
+def missing_overlap(df: DataFrame, a: str, b: str) -> DataFrame:
+    na, nb = F.col(a).isNull(), F.col(b).isNull()
+    return df.agg(F.count_if(na & nb).alias("both"), F.count_if(na | nb).alias("either"),
+                  F.count_if(na & ~nb).alias("only_a"), F.count_if(nb & ~na).alias("only_b"))
+
+
+def drop_missing_rows(df: DataFrame, subset: Sequence[str] | None = None, max_missing: int = 0) -> DataFrame:
+    """Keep rows with at most ``max_missing`` NULLs among ``subset`` (default all columns)."""
+    subset = list(subset or df.columns)
+    return df.na.drop(thresh=len(subset) - max_missing, subset=subset)
+
+
+def drop_missing_columns(df: DataFrame, how: str = "any") -> DataFrame:
+    """Drop columns with any NULL (``any``) or with only NULLs (``all``), from one profile aggregate."""
+    prof = {r["column_name"]: (r["missing"], r["rows"]) for r in null_profile(df).collect()}
+    drop = [c for c, (m, n) in prof.items() if (m > 0 if how == "any" else m == n)]
+    return df.drop(*drop)
+
+
+def fill_constant(df: DataFrame, by_column: dict | None = None, by_type: dict | None = None) -> DataFrame:
+    """Constant fills by column name, or by type ('string', 'number', 'boolean')."""
+    out = df.fillna(by_column) if by_column else df
+    for kind, value in (by_type or {}).items():
+        if kind == "string":
+            out = out.fillna(value, [f.name for f in out.schema.fields if f.dataType.simpleString() == "string"])
+        elif kind == "number":
+            out = out.fillna(value)
+        elif kind == "boolean":
+            out = out.fillna(value)
+    return out
+
+
+def fill_from(df: DataFrame, c: str, fallback: Column) -> DataFrame:
+    return df.withColumn(c, F.coalesce(F.col(c), fallback))
+
+
+def impute(df: DataFrame, cols: Sequence[str], strategy: str = "mean", fit_on: DataFrame | None = None) -> DataFrame:
+    """Fill NULLs with the mean, exact median or mode (smallest value on ties) fitted on ``fit_on``."""
+    src = fit_on if fit_on is not None else df
+    if strategy == "mean":
+        stats = src.agg(*[F.avg(c).alias(c) for c in cols])
+    elif strategy == "median":
+        stats = src.agg(*[F.median(c).alias(c) for c in cols])
+    else:
+        stats = src.agg(*[F.mode(c, True).alias(c) for c in cols])
+    fills = stats.select(*[F.col(c).alias(f"__f_{c}") for c in cols])
+    out = df.crossJoin(F.broadcast(fills))
+    for c in cols:
+        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"__f_{c}").cast(df.schema[c].dataType)))
+    return out.drop(*[f"__f_{c}" for c in cols])
+
+
+def field_count_audit(df: DataFrame, line: str = "value", sep: str = ",") -> DataFrame:
+    """Number of lines and the greatest number of fields on a line (raw split, quotes not honoured)."""
+    return df.agg(F.count(F.lit(1)).alias("lines"), F.max(F.size(F.split(F.col(line), sep, -1))).alias("max_fields"))
+
+
+def consistency_audit(df: DataFrame, declared: Column, derived: Column) -> DataFrame:
+    """Total, matching and mismatching rows of a declared value against one derived from the data."""
+    ok = F.coalesce(declared == derived, F.lit(False))
+    return df.agg(F.count(F.lit(1)).alias("total"), F.count_if(ok).alias("matching")).withColumn(
+        "mismatching", F.col("total") - F.col("matching"))
