@@ -228,10 +228,15 @@ def exact_neighbours(df: DataFrame, key: str, col: str, k: int, keep_ties: bool
             yield pd.DataFrame({"id": bt["id"].to_numpy()[rows], "v": list(x[rows]), "b": cols.astype("int32"),
                                 "side": 0})
 
+    # queries probing one block are split into ``salts`` groups (members copied to each), so a block
+    # that many vectors must visit is searched by several tasks
+    salts = int(min(64, max(1, math.ceil(n / 50_000))))
     probes = (blocked.join(bound, "id", "left").select("id", "v", "b", "U")
-              .mapInPandas(probe, "id long, v array<double>, b int, side int"))
-    members = blocked.select("id", "v", F.col("b").cast("int").alias("b"), F.lit(1).alias("side"))
-    other = probes.unionByName(members).groupBy("b").applyInPandas(run, schema)
+              .mapInPandas(probe, "id long, v array<double>, b int, side int")
+              .withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(salts)).cast("int")))
+    members = blocked.select("id", "v", F.col("b").cast("int").alias("b"), F.lit(1).alias("side"),
+                             F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    other = probes.unionByName(members).groupBy("b", "salt").applyInPandas(run, schema)
     cand = own.unionByName(other)
     if keep_ties:
         kth = cand.withColumn("__r", F.row_number().over(rank)).where(F.col("__r") == k).select(

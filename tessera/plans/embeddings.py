@@ -273,24 +273,36 @@ def isolation_scores(spark: SparkSession, base: str, trees: int = 100, sample: i
 
     forest = chosen.groupBy("tree").applyInPandas(
         grow, "tree int, node int, feature int, threshold double, left int, right int, size long, depth int").collect()
-    tables = {}
+    trees_nodes = {}
     for r in forest:
-        tables.setdefault(r["tree"], {})[r["node"]] = (r["feature"], r["threshold"], r["left"], r["right"],
-                                                       r["size"], r["depth"])
+        trees_nodes.setdefault(r["tree"], []).append(r)
+    arrays = []
+    for rows in trees_nodes.values():
+        rows.sort(key=lambda r: r["node"])
+        feature = np.array([r["feature"] for r in rows])
+        threshold = np.array([r["threshold"] for r in rows])
+        left = np.array([r["left"] for r in rows])
+        right = np.array([r["right"] for r in rows])
+        leaf_len = np.array([r["depth"] + _c(r["size"]) for r in rows])
+        arrays.append((feature, threshold, left, right, leaf_len))
     norm = _c(psi)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             x = np.vstack(b["v"].to_numpy()).astype(np.float64) if len(b) else np.zeros((0, DIM))
             total = np.zeros(len(x))
-            for nodes in tables.values():
-                for r in range(len(x)):
-                    i = 0
-                    while nodes[i][0] >= 0:
-                        f, t, lft, rgt = nodes[i][:4]
-                        i = lft if x[r, f] < t else rgt
-                    total[r] += nodes[i][5] + _c(nodes[i][4])
-            mean = total / max(len(tables), 1)
+            rows = np.arange(len(x))
+            for feature, threshold, left, right, leaf_len in arrays:
+                node = np.zeros(len(x), dtype=np.int64)
+                for _ in range(limit + 1):
+                    inner = feature[node] >= 0
+                    if not inner.any():
+                        break
+                    f = np.where(inner, feature[node], 0)
+                    go_left = x[rows, f] < threshold[node]
+                    node = np.where(inner, np.where(go_left, left[node], right[node]), node)
+                total += leaf_len[node]
+            mean = total / max(len(arrays), 1)
             yield pd.DataFrame({"vec_id": b["vec_id"], "mean_path": mean,
                                 "score": np.power(2.0, -mean / norm) if norm > 0 else np.full(len(x), 0.5)})
 
