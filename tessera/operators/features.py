@@ -178,3 +178,77 @@ def broadcast_lookup(df: DataFrame, c: str, table: DataFrame, key: str, max_rows
     small = table.count() <= max_rows
     right = F.broadcast(table) if small else table
     return df.join(right, df[c] == table[key], "left")
+
+
+def tokenize(c: str, mode: str = "whitespace") -> Column:
+    """Tokens by white-space runs, single spaces (empty tokens kept), non-word splits, or words of 2+ characters."""
+    col = F.col(c)
+    if mode == "whitespace":
+        return F.filter(F.split(F.trim(col), r"\s+"), lambda t: t != "")
+    if mode == "space":
+        return F.split(col, " ")
+    if mode == "nonword":
+        return F.filter(F.split(F.lower(col), r"\W+"), lambda t: t != "")
+    return F.regexp_extract_all(F.lower(col), F.lit(r"[\p{L}\p{N}_]{2,}"), 0)
+
+
+def chi_square_test(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Pearson independence test of each categorical feature against the label (MLlib ChiSquareTest)."""
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.stat import ChiSquareTest
+
+    idx = StringIndexer(inputCols=list(features) + [label], outputCols=[f"__{c}" for c in features] + ["__y"],
+                        handleInvalid="skip").fit(df).transform(df)
+    vec = VectorAssembler(inputCols=[f"__{c}" for c in features], outputCol="__x").transform(idx)
+    res = ChiSquareTest.test(vec, "__x", "__y", flatten=True)
+    names = F.array(*[F.lit(c) for c in features])
+    return res.select(F.element_at(names, F.col("featureIndex") + 1).alias("feature"),
+                      F.col("statistic"), F.col("degreesOfFreedom").alias("dof"), F.col("pValue").alias("p_value"))
+
+
+def vector_summary(df: DataFrame, c: str, metrics: Sequence[str] = ("mean", "variance", "min", "max", "count")):
+    """Per-dimension statistics of an array or vector column in one MLlib Summarizer aggregate."""
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    kind = df.schema[c].dataType.simpleString()
+    v = array_to_vector(F.col(c).cast("array<double>")) if kind.startswith("array") else F.col(c)
+    s = df.select(v.alias("__v")).select(Summarizer.metrics(*metrics).summary(F.col("__v")).alias("s"))
+    return s.select(*[(vector_to_array(F.col(f"s.{m}")) if m not in ("count",) else F.col(f"s.{m}")).alias(m)
+                      for m in metrics])
+
+
+def roc_points(df: DataFrame, label: str, score: str) -> DataFrame:
+    """ROC points per distinct score (descending) from (0, 0), with the trapezoid AUC on every row.
+
+    Scores are counted per distinct value first; the running sums then run over
+    the distinct scores only.
+    """
+    per = df.groupBy(score).agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    tot = per.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    w = Window.orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    pts = per.crossJoin(F.broadcast(tot)).select(
+        F.col(score).cast("double").alias("threshold"),
+        F.try_divide(F.sum("neg").over(w).cast("double"), F.col("N")).alias("fpr"),
+        F.try_divide(F.sum("pos").over(w).cast("double"), F.col("P")).alias("tpr"))
+    allp = df.sparkSession.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double") \
+        .unionByName(pts)
+    order = Window.orderBy(F.col("threshold").desc_nulls_first())
+    seg = allp.select("*", F.lag("fpr").over(order).alias("pf"), F.lag("tpr").over(order).alias("pt"))
+    auc = seg.agg(F.sum((F.col("fpr") - F.col("pf")) * (F.col("tpr") + F.col("pt")) / 2).alias("auc"))
+    return allp.crossJoin(F.broadcast(auc))
+
+
+def rule_baseline(df: DataFrame, label: str, rule: Column) -> DataFrame:
+    """Accuracy of a hand-written rule next to always predicting the majority label."""
+    return df.agg(F.avg((rule == F.col(label)).cast("double")).alias("rule_accuracy"),
+                  (F.greatest(*[F.count_if(F.col(label) == v) for v in (0, 1)]) / F.count(F.lit(1)))
+                  .alias("majority_accuracy"))
+
+
+def components_for_variance(eigenvalues, target: float) -> int:
+    """Smallest number of principal components whose explained variance reaches ``target``."""
+    import numpy as np
+
+    share = np.cumsum(eigenvalues) / np.sum(eigenvalues)
+    return int(np.searchsorted(share, target) + 1)

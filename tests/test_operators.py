@@ -189,3 +189,20 @@ def test_exact_quantiles_with_heavy_value(spark):
         lo, hi = math.floor(h), math.ceil(h)
         return s[lo] + (h - lo) * (s[hi] - s[lo])
     assert (got["a"], got["b"], got["c"]) == (q(0.25), q(0.5), q(0.9))
+
+
+def test_tokenize_chi_square_summary_roc(spark):
+    t = spark.createDataFrame([("  Hi  there, you ",)], "t string")
+    r = t.select(X.tokenize("t").alias("a"), X.tokenize("t", "space").alias("b"),
+                 X.tokenize("t", "nonword").alias("c"), X.tokenize("t", "words2").alias("d")).first()
+    assert list(r["a"]) == ["Hi", "there,", "you"] and "" in r["b"]
+    assert list(r["c"]) == ["hi", "there", "you"] and list(r["d"]) == ["hi", "there", "you"]
+    cat = spark.createDataFrame([("a", "x")] * 30 + [("b", "y")] * 30 + [("a", "y")] * 5, "f string, y string")
+    chi = X.chi_square_test(cat, ["f"], "y").first()
+    assert chi["dof"] == 1 and chi["p_value"] < 1e-6
+    vs = X.vector_summary(spark.createDataFrame([([1.0, 2.0],), ([3.0, 6.0],)], "v array<double>"), "v").first()
+    assert list(vs["mean"]) == [2.0, 4.0] and list(vs["max"]) == [3.0, 6.0]
+    roc = X.roc_points(spark.createDataFrame([(1, 0.9), (0, 0.8), (1, 0.7), (0, 0.1)], "y int, s double"),
+                       "y", "s").toPandas()
+    assert abs(roc.auc.iloc[0] - 0.75) < 1e-12 and len(roc) == 5
+    assert X.components_for_variance([5.0, 3.0, 2.0], 0.75) == 2
