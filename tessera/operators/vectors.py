@@ -164,17 +164,16 @@ def _nearest_in_group(k: int, keep_ties: bool):
         qid, oid = qs["id"].to_numpy(), ms["id"].to_numpy()
         d = _pairwise(a, b)
         d[qid[:, None] == oid[None, :]] = np.inf
-        parts = []
-        for i in range(len(qid)):
-            row = d[i]
-            finite = np.isfinite(row)
-            if not finite.any():
-                continue
-            kk = min(k, int(finite.sum()))
-            kth = np.partition(row[finite], kk - 1)[kk - 1]
-            keep = np.flatnonzero(row <= kth)
-            parts.append(pd.DataFrame({"q": qid[i], "o": oid[keep], "dist": row[keep]}))
-        return pd.concat(parts, ignore_index=True) if parts else empty
+        finite = np.isfinite(d).sum(axis=1)
+        kk = np.minimum(k, finite)
+        if d.shape[1] > k:
+            kth = np.partition(d, k - 1, axis=1)[:, k - 1]
+        else:
+            kth = np.sort(d, axis=1)[:, -1]
+        kth = np.where(kk < k, np.max(np.where(np.isfinite(d), d, -np.inf), axis=1), kth)
+        keep = (d <= kth[:, None]) & np.isfinite(d) & (kk[:, None] > 0)
+        rows, cols = np.nonzero(keep)
+        return pd.DataFrame({"q": qid[rows], "o": oid[cols], "dist": d[rows, cols]})
     return run
 
 
@@ -182,7 +181,7 @@ def exact_neighbours(df: DataFrame, key: str, col: str, k: int, keep_ties: bool
                      blocks: int | None = None, seed: int = 7) -> DataFrame:
     """Exact k nearest other vectors of every vector (Euclidean), without comparing all pairs.
 
-    Vectors are grouped into blocks around k-means centres; r_b is a block's
+    Vectors are grouped into blocks around sampled centres; r_b is a block's
     radius. Pass 1 compares each vector with its own block (one task per
     block, distances in NumPy) and takes the k-th distance found as an upper
     bound U. Pass 2 sends each vector only to the other blocks whose lower bound
@@ -191,17 +190,15 @@ def exact_neighbours(df: DataFrame, key: str, col: str, k: int, keep_ties: bool
     the smaller key, or kept whole with ``keep_ties`` (every vector within the
     k-th distance). Returns (q, o, dist).
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
+    from tessera.functions.hashing import uniform
 
     pts = df.select(F.col(key).cast("long").alias("id"), as_doubles(col).alias("v")).cache()
     n = pts.count()
     nb = blocks or max(1, min(256, n // max(8 * k, 1)))
-    if nb > 1:
-        km = KMeans(k=nb, seed=seed, maxIter=10, featuresCol="x").fit(pts.select(array_to_vector("v").alias("x")))
-        centres = np.array([c for c in km.clusterCenters()])
-    else:
-        centres = np.zeros((1, len(pts.first()["v"])))
+    # block centres: the nb vectors with the smallest seeded hash (one top-k job); they only steer
+    # pruning, so any choice keeps the result exact
+    sample = pts.orderBy(uniform(seed, "id"), "id").limit(nb).select("v").collect()
+    centres = np.array([r["v"] for r in sample]) if sample else np.zeros((1, 1))
     near = nearest_centre(F.col("v"), centres)
     blocked = pts.select("id", "v", near["cluster"].alias("b"), F.sqrt(near["d2"]).alias("db")).cache()
     radius = {r["b"]: r["r"] for r in blocked.groupBy("b").agg(F.max("db").alias("r")).collect()}
