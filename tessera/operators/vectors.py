@@ -144,14 +144,16 @@ def lloyd(df: DataFrame, col: str, centres: np.ndarray, max_steps: int = 50):
 
 # --- exact nearest neighbours ---------------------------------------------------
 
-def _pairwise(a: np.ndarray, b: np.ndarray, chunk: int = 256) -> np.ndarray:
+def _pairwise(a: np.ndarray, b: np.ndarray, p: int = 2, chunk: int = 256) -> np.ndarray:
+    """Euclidean (p = 2) or Manhattan (p = 1) distances between the rows of a and b."""
     out = np.empty((len(a), len(b)))
     for i in range(0, len(a), chunk):
-        out[i:i + chunk] = np.sqrt(((a[i:i + chunk, None, :] - b[None, :, :]) ** 2).sum(-1))
+        diff = a[i:i + chunk, None, :] - b[None, :, :]
+        out[i:i + chunk] = np.sqrt((diff ** 2).sum(-1)) if p == 2 else np.abs(diff).sum(-1)
     return out
 
 
-def _nearest_in_group(k: int, keep_ties: bool):
+def _nearest_in_group(k: int, keep_ties: bool, p: int = 2):
     """Per group: queries (side 0) against members (side 1); keep each query's k nearest (ties kept)."""
     def run(batch: pd.DataFrame) -> pd.DataFrame:
         qs, ms = batch[batch["side"] == 0], batch[batch["side"] == 1]
@@ -162,7 +164,7 @@ def _nearest_in_group(k: int, keep_ties: bool):
         a = np.vstack(qs["v"].to_numpy()).astype(np.float64)
         b = np.vstack(ms["v"].to_numpy()).astype(np.float64)
         qid, oid = qs["id"].to_numpy(), ms["id"].to_numpy()
-        d = _pairwise(a, b)
+        d = _pairwise(a, b, p)
         d[qid[:, None] == oid[None, :]] = np.inf
         finite = np.isfinite(d).sum(axis=1)
         kk = np.minimum(k, finite)
@@ -178,8 +180,9 @@ def _nearest_in_group(k: int, keep_ties: bool):
 
 
 def exact_neighbours(df: DataFrame, key: str, col: str, k: int, keep_ties: bool = False,
-                     blocks: int | None = None, seed: int = 7) -> DataFrame:
-    """Exact k nearest other vectors of every vector (Euclidean), without comparing all pairs.
+                     blocks: int | None = None, seed: int = 7, p: int = 2) -> DataFrame:
+    """Exact k nearest other vectors of every vector (Euclidean, or Manhattan with p = 1), without
+    comparing all pairs.
 
     Vectors are grouped into blocks around sampled centres; r_b is a block's
     radius. Pass 1 compares each vector with its own block (one task per
@@ -199,12 +202,21 @@ def exact_neighbours(df: DataFrame, key: str, col: str, k: int, keep_ties: bool
     # pruning, so any choice keeps the result exact
     sample = pts.orderBy(uniform(seed, "id"), "id").limit(nb).select("v").collect()
     centres = np.array([r["v"] for r in sample]) if sample else np.zeros((1, 1))
-    near = nearest_centre(F.col("v"), centres)
-    blocked = pts.select("id", "v", near["cluster"].alias("b"), F.sqrt(near["d2"]).alias("db")).cache()
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for bt in batches:
+            if bt.empty:
+                continue
+            x = np.vstack(bt["v"].to_numpy()).astype(np.float64)
+            d = _pairwise(x, centres, p)
+            b = np.argmin(d, axis=1)
+            yield pd.DataFrame({"id": bt["id"], "v": bt["v"], "b": b.astype("int32"), "db": d[np.arange(len(x)), b]})
+
+    blocked = pts.mapInPandas(assign, "id long, v array<double>, b int, db double").cache()
     radius = {r["b"]: r["r"] for r in blocked.groupBy("b").agg(F.max("db").alias("r")).collect()}
     rad = np.array([float(radius.get(i, -1.0)) for i in range(len(centres))])
     schema = "q long, o long, dist double"
-    run = _nearest_in_group(k, keep_ties)
+    run = _nearest_in_group(k, keep_ties, p)
     both = blocked.select("id", "v", "b", F.lit(0).alias("side")).unionByName(
         blocked.select("id", "v", "b", F.lit(1).alias("side")))
     own = both.groupBy("b").applyInPandas(run, schema).cache()
@@ -217,7 +229,7 @@ def exact_neighbours(df: DataFrame, key: str, col: str, k: int, keep_ties: bool
             if bt.empty:
                 continue
             x = np.vstack(bt["v"].to_numpy()).astype(np.float64)
-            lb = np.sqrt(((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)) - rad[None, :]
+            lb = _pairwise(x, centres, p) - rad[None, :]
             u = bt["U"].fillna(np.inf).to_numpy()[:, None]
             ok = (lb <= u * (1 + 1e-12) + 1e-12) & (rad[None, :] >= 0) & (
                 np.arange(len(centres))[None, :] != bt["b"].to_numpy()[:, None])
