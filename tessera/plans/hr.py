@@ -29,7 +29,7 @@ def load_hr_tables(spark: SparkSession, base: str, database: str, location: str)
     Tables are external parquet tables under ``location``; the input files are
     read with the declared schema and appended with ``insertInto``.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/{database}.db'")
     for name, ddl in (("employees", EMPLOYEES_DDL), ("salaries", SALARIES_DDL)):
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet "
                   f"LOCATION '{location}/{name}'")
