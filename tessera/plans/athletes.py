@@ -175,7 +175,7 @@ def sport_medal_flow_edges(spark: SparkSession, base: str) -> DataFrame:
             .select("source", "target", "weight", "source_id", "target_id"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------
+# --- the same results in SQL, run by the tests in DuckDB -----------------------
 
 _A = "WITH a AS (SELECT DISTINCT * FROM athletes) "
 

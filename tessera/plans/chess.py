@@ -233,7 +233,7 @@ def sample_per_status(spark: SparkSession, base: str, n: int = 50, seed: int = 4
             .drop("__h", "__salt", "__r"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------
+# --- the same results in SQL, run by the tests in DuckDB -----------------------
 
 _G = "WITH g AS (SELECT DISTINCT * FROM games) "
 

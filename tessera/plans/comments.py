@@ -142,7 +142,7 @@ def partitioned_roundtrip(spark: SparkSession, base: str, out_dir: str | None =
     return spark.read.schema(schema).parquet(out_dir).select(*[f.name for f in schema.fields])
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------
+# --- the same results in SQL, run by the tests in DuckDB -----------------------
 
 _C = "WITH c AS (SELECT DISTINCT ON (id) * FROM comments) "
 _WS = r"[^\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"

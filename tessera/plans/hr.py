@@ -115,7 +115,7 @@ def merge_salary_changes(history: DataFrame, changes: DataFrame, out_dir: str) -
     return history.sparkSession.read.parquet(out_dir)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------
+# --- the same results in SQL, run by the tests in DuckDB -----------------------
 
 _CUR = """
 WITH s AS (SELECT DISTINCT * FROM salaries),

@@ -196,7 +196,7 @@ def loss_surface(spark: SparkSession, base: str) -> DataFrame:
     return grid.crossJoin(F.broadcast(mom)).select("intercept", "slope", loss.alias("loss"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------
+# --- the same results in SQL, run by the tests in DuckDB -----------------------
 
 POWER_WEEKLY_TOTALS_SQL = """
 WITH k AS (SELECT *, CAST(day + ((7 - isodow(day)) % 7) * INTERVAL 1 DAY AS DATE) AS week_end FROM power_daily),

@@ -130,7 +130,7 @@ def added_per_month(spark: SparkSession, base: str) -> DataFrame:
         "type", "month_end", F.coalesce("added", F.lit(0)).cast("long").alias("added"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------
+# --- the same results in SQL, run by the tests in DuckDB -----------------------
 
 _ADDED = ("try_strptime(trim(coalesce(date_added, 'January 1, ' || release_year)), '%B %-d, %Y')::DATE")
 

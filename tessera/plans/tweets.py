@@ -267,7 +267,7 @@ def stem_tokens(posts: DataFrame, stems: DataFrame, key: str = "row_id", text: s
     return out.select(key, stems_col.alias("stems"), F.array_join(stems_col, " ").alias("stemmed"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------
+# --- the same results in SQL, run by the tests in DuckDB -----------------------
 
 _CLEAN = r"""trim(regexp_replace(lower(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
   regexp_replace(regexp_replace(regexp_replace(tweet, 'http\S*', '', 'g'), '&amp;', 'and', 'g'), '@\S*', '', 'g'),

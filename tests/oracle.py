@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same parquet tables and compare with a Spark result."""
+"""Run a job's SQL statement in DuckDB over the same parquet tables and compare with the Spark result."""
 
 from __future__ import annotations
 
