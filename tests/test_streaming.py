@@ -106,3 +106,27 @@ def test_running_count_resumes_after_restart(spark, data_root):
     assert_same(resumed, cm.COMMENT_WORD_COUNT_SQL, os.path.join(data_root, "sf0.001"))
     batches = sc.batch_word_count(spark, folder, tempfile.mkdtemp(prefix="run-"))
     assert batches.select("batch_id").distinct().count() == 3
+
+
+_LETTERS = "abcdefghijklmnopqrstuvwxyz0123456789"
+SLIDING_CHARS_SQL = _C + """
+, s AS (SELECT c.*, unnest(range(CAST(floor(timestamp) AS BIGINT) - 9, CAST(floor(timestamp) AS BIGINT) + 1)) AS ws
+        FROM c WHERE timestamp IS NOT NULL)
+SELECT to_timestamp(ws)::TIMESTAMP AS window_start, to_timestamp(ws + 10)::TIMESTAMP AS window_end,
+       count(*) AS lines, """ + ", ".join(
+    f"coalesce(sum(length(tweet) - length(replace(tweet, '{ch}', ''))), 0)::BIGINT AS n_{ch}" for ch in _LETTERS) + """
+FROM s WHERE timestamp >= ws AND timestamp < ws + 10 GROUP BY 1, 2"""
+
+
+def test_sliding_character_counts(spark, base):
+    assert_same(sc.sliding_character_counts(spark, base), SLIDING_CHARS_SQL, base)
+
+
+def test_messages_round_trip(spark, base):
+    decoded = msg.message_stream_decode(spark, base)
+    published = msg.publish_lines(spark, base)
+    from pyspark.sql import functions as F
+    want = sorted(r[0] for r in published.select(F.col("value").cast("string")).collect())
+    got = sorted(r["text"] for r in decoded.collect())
+    assert got == want
+    assert decoded.where("arrived IS NULL").count() == 0
