@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -167,10 +167,14 @@ def apply_groups(df: DataFrame, by: Sequence[str], fn: Callable, schema: str) ->
     return df.groupBy(*by).applyInPandas(fn, schema)
 
 
-def job_metrics(df: DataFrame, metrics: dict[str, Column], name: str = "metrics") -> tuple[DataFrame, Observation]:
-    """Side totals computed while the DataFrame runs (read ``observation.get`` after an action)."""
-    obs = Observation(name)
-    return df.observe(obs, *[c.alias(n) for n, c in metrics.items()]), obs
+def job_metrics(df: DataFrame, metrics: dict[str, Column]) -> DataFrame:
+    """Side totals of a job (counters, sums, maxima) as one row, computed by one partial aggregate.
+
+    A plain aggregate is used rather than ``DataFrame.observe``: in this Spark
+    version an observed query can leave the session unable to serialise later
+    MLlib closures.
+    """
+    return df.agg(*[c.alias(n) for n, c in metrics.items()])
 
 
 def broadcast_lookup(df: DataFrame, c: str, table: DataFrame, key: str, max_rows: int = 1_000_000) -> DataFrame:

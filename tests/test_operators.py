@@ -167,9 +167,8 @@ def test_features_and_metrics(spark, people):
     assert rep["1"]["recall"] == 0.5 and rep["accuracy"]["precision"] == 0.75
     reg = X.regression_metrics(spark.createDataFrame([(1.0, 1.0), (2.0, 3.0)], "label double, prediction double"))
     assert reg.first()["mae"] == 0.5
-    tagged, obs = X.job_metrics(people, {"rows": F.count(F.lit(1)), "vmax": F.max("v")})
-    tagged.count()
-    assert obs.get == {"rows": 6, "vmax": 40.0}
+    totals = X.job_metrics(people, {"rows": F.count(F.lit(1)), "vmax": F.max("v")}).first()
+    assert totals.asDict() == {"rows": 6, "vmax": 40.0}
     looked = X.broadcast_lookup(people, "grp", spark.createDataFrame([("A", "alpha")], "code string, label string"),
                                 "code")
     assert looked.where("label = 'alpha'").count() == 4
