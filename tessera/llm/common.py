@@ -37,15 +37,16 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
 
 
 class BoundedCache(dict):
-    """Computes a missing value with ``make(key)``; starts anew when it holds ``limit`` entries."""
+    """Computes a missing value with ``make(key)``. At ``limit`` entries the newer half goes: common keys come early."""
 
-    def __init__(self, make: Callable, limit: int = 400_000) -> None:
+    def __init__(self, make: Callable, limit: int = 600_000) -> None:
         super().__init__()
         self.make, self.limit = make, limit
 
     def __missing__(self, key):
         value = self.make(key)
         if len(self) >= self.limit:
-            self.clear()
+            for old in list(self)[self.limit // 2 :]:
+                del self[old]
         self[key] = value
         return value

@@ -84,7 +84,8 @@ def train(docs: DataFrame, label: str, text: str = "text", key: str = "doc_id",
         yield pa.RecordBatch.from_arrays([pa.array([weights.astype("<f4").tobytes()], pa.binary())], names=["weights"])
 
     found = chosen.repartition(1).sortWithinPartitions("order", "label").select("text", "label").mapInArrow(fit, "weights binary")
-    return np.frombuffer(found.first()[0], "<f4")
+    weights = found.first()
+    return np.frombuffer(weights[0], "<f4") if weights else np.zeros(1 << BITS, "<f4")
 
 
 def score(docs: DataFrame, weights: np.ndarray, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from functools import lru_cache
 from itertools import accumulate
+from operator import sub
 
 import numpy as np
 import pandas as pd
@@ -23,8 +25,8 @@ from tokenizers import Tokenizer
 from tessera.llm.common import WHITE_SPACE, BoundedCache, add_columns, texts_of
 from tessera.sources.tables import read_table
 
-# A word with the white space before it: the encoder never joins characters across these pieces.
-PIECES = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
+# A word with the white space before it, without marks after it: the encoder never joins characters across these pieces.
+PIECES = re.compile(f"[{WHITE_SPACE}]*[^\\W\\d_]+(?=[,.;:!?{WHITE_SPACE}])|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
 LEADING_SPACE = re.compile(f"[{WHITE_SPACE}]*")
 SPLIT_CONTRACTIONS = ("'re", "'ve", "'ll")
 
@@ -40,18 +42,22 @@ class PrefixCounter:
         self.encode = Tokenizer(whole.model).encode  # byte symbols in, no splitting
         self.vocabulary = whole.get_vocab(with_added_tokens=False)
         self.longest = max(map(len, self.vocabulary))
+        self.space = self.split(" ")[0][0]
         self.stays = BoundedCache(lambda pair: self.encode("".join(pair)).tokens == [t for t in pair if t])
         self.pieces = BoundedCache(self._piece)
 
     def _symbols(self, symbols: str) -> list[int]:
         """Token count at each prefix of one stretch that the encoder merges within."""
-        counts, last = [0], [""]
+        vocabulary, stays, longest = self.vocabulary, self.stays, self.longest
+        counts, last, begun = [0], [""], 0
         for end in range(1, len(symbols) + 1):
-            for start in range(max(0, end - self.longest), end):
+            # only one start fits; most often the last token goes on, or its last symbols become a new one
+            for start in (begun, end - 1, end - 2 if end > 1 else 0, *range(end - longest if end > longest else 0, end)):
                 token = symbols[start:end]
-                if token in self.vocabulary and self.stays[last[start], token]:
+                if token in vocabulary and stays[last[start], token]:
                     counts.append(counts[start] + 1)
                     last.append(token)
+                    begun = start
                     break
         return counts
 
@@ -61,19 +67,21 @@ class PrefixCounter:
             return counts[1:]
         return [counts[i] for i in accumulate(len(c.encode()) for c in text)]
 
-    def _piece(self, piece: str) -> tuple[int, bytes | np.ndarray]:
+    def _piece(self, piece: str) -> tuple[int, bytes]:
         """The token count of a piece and how the count changes with each of its characters."""
         counts: list[int] = []
-        for symbols, (start, end) in self.split(piece):
+        word = piece[piece[0] == " " :]
+        plain = word.isascii() and word.isalpha()  # one stretch, in which letters stand for themselves
+        for symbols, (start, end) in [(self.space * (len(word) < len(piece)) + word, (0, len(piece)))] if plain else self.split(piece):
             own = self._stretch(symbols, piece[start:end])
             if piece[start:end] in SPLIT_CONTRACTIONS:
                 own[1] = 2  # without its last letter it is an apostrophe and a letter
             before = counts[-1] if counts else 0
             counts += [before + n for n in own]
-        space = LEADING_SPACE.match(piece).end()
+        space = 0 if plain else LEADING_SPACE.match(piece).end()
         if space > 1:  # a prefix that ends in white space has it as one stretch
             counts[:space] = self._stretch(self.split(piece[:space])[0][0], piece[:space])
-        return counts[-1], np.diff(counts, prepend=0).astype("<i2").tobytes()
+        return counts[-1], struct.pack(f"<{len(counts)}h", *map(sub, counts, [0, *counts]))
 
     def _plain(self, text: str) -> tuple[int, bytes]:
         found = [self.pieces[p] for p in PIECES(text)]
