@@ -76,13 +76,11 @@ def shape_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
         F.col("_key").isNotNull().cast("long").alias("good"), docs[text].alias("_text"))
     pairs = _with_shape_pairs(flagged, "_text").select("good", F.explode("_pairs").alias("bucket"))
     counts = pairs.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("good").alias("target"))
+    totals = counts.agg(F.sum("raw").alias("all_raw"), F.sum("target").alias("all_target"))  # one row
     listed = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
-    rows = listed.agg(F.array_sort(F.collect_list(F.struct(
-        "bucket", F.coalesce("raw", F.lit(0)).alias("raw"), F.coalesce("target", F.lit(0)).alias("target")))).alias("b"))
-    total = lambda name: F.aggregate("b", F.lit(0).cast("long"), lambda n, x: n + x[name]) + F.lit(BUCKETS)
-    rows = rows.select("b", total("raw").alias("all_raw"), total("target").alias("all_target"))
-    return rows.select(F.transform("b", lambda x: F.log((x.target + 1) / F.col("all_target"))
-                                   - F.log((x.raw + 1) / F.col("all_raw"))).alias("ratios"))
+    part = lambda name: F.log((F.coalesce(name, F.lit(0)) + 1) / (F.coalesce(f"all_{name}", F.lit(0)) + BUCKETS))
+    ratios = listed.crossJoin(totals).select(F.struct("bucket", (part("target") - part("raw")).alias("ratio")).alias("b"))
+    return ratios.agg(F.array_sort(F.collect_list("b")).alias("b")).select(F.col("b.ratio").alias("ratios"))
 
 
 def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
