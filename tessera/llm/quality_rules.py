@@ -74,7 +74,8 @@ def shape_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
     keys = keys.where(F.pmod(F.xxhash64("_key"), F.lit(10**9)) < int(share * 10**9))
     flagged = docs.join(F.broadcast(keys), docs[key] == F.col("_key"), "left").select(
         F.col("_key").isNotNull().cast("long").alias("good"), docs[text].alias("_text"))
-    pairs = _with_shape_pairs(flagged, "_text").select("good", F.explode("_pairs").alias("bucket"))
+    # explode() would add a filter that computes the pairs twice more; empty texts give a null bucket
+    pairs = _with_shape_pairs(flagged, "_text").select("good", F.explode_outer("_pairs").alias("bucket")).where("bucket is not null")
     counts = pairs.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("good").alias("target"))
     totals = counts.agg(F.sum("raw").alias("all_raw"), F.sum("target").alias("all_target"))  # one row
     listed = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
