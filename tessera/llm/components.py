@@ -1,4 +1,4 @@
-"""Connected components of a graph of links, by the alternation of two star operations."""
+"""Links between items that share a sketch entry, and the components that confirmed links make."""
 
 from __future__ import annotations
 
@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from tessera.session import cut_lineage
 
 
+def candidate_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs ``a`` > ``b`` of long nodes to compare, from rows (``node``, ``entry``).
+
+    Each node meets the smallest and the largest node of each of its entries, so the pairs grow with the rows and not
+    with the square of an entry's nodes.
+    """
+    ends = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    pairs = entries.join(ends, "entry").select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other")
+    return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Components of the graph given by rows (``a``, ``b``) of long node numbers.
 

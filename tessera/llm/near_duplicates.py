@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import BoundedCache, texts_of
-from tessera.llm.components import connected_components
+from tessera.llm.components import candidate_pairs, connected_components
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -108,9 +108,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     rows.select("key", "node", "text").mapInArrow(sketches, f"key {kind}, node long, entries array<long>").write.parquet(f"{folder}/sketches")
     found = read(f"{folder}/sketches")
     entries = found.select("node", F.explode("entries").alias("entry"))
-    ends = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    pairs = entries.join(ends, "entry").select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other")
-    pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct().write.parquet(f"{folder}/pairs")
+    candidate_pairs(entries).write.parquet(f"{folder}/pairs")
     pairs = read(f"{folder}/pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()

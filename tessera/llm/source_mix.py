@@ -84,7 +84,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
 
     Returns for each document and block it touches, once for each pass over its source: the key, ``size``,
     ``source_size``, ``target``, ``start`` (place of the document in its source's order), ``pass``, ``words`` (taken
-    from this piece; 0 if none) and ``position`` (slot in the mix; null if none is taken or the source's slots ran
+    from this piece; 0 if none), ``begins`` (whether its first word is taken) and ``position`` (slot in the mix; null if none is taken or the source's slots ran
     out, which puts the piece after the others). Documents without words have one piece of 0 words. A null source is
     a source of its own. Repeated rows are separate documents. The order comes from hashes, so reruns agree.
     """
@@ -107,11 +107,24 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
         "turn": F.col("pass") * F.ceil(F.col("source_size") / BLOCK_WORDS) + F.col("block")})
     pieces = pieces.where("pass = 0 or words > 0")
     slots = _slots(targets, total // BLOCK_WORDS + 1)
+    pieces = pieces.withColumn("begins", (F.col("words") > 0) & (F.col("_first") == F.col("start")))
     joined = pieces.join(slots, ["number", "turn"], "left")
-    return joined.select(F.col("_key").alias(key), "size", "source_size", "target", "number", "start", "pass", "words",
+    return joined.select(F.col("_key").alias(key), "size", "source_size", "target", "number", "start", "pass", "words", "begins",
                          F.when(F.col("words") > 0, F.col("position")).alias("position"))
 
 
+def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+    """Whole documents as the mix takes them: each comes as often as its first word does, which may be never.
+
+    Rows with equal keys and word counts all come as often as the most frequent of them.
+    """
+    times = mix_sources(docs, key, source, text).where("begins").groupBy(F.col(key).alias("_key"), "size", "start", "number").count()
+    times = times.groupBy("_key", "size").agg(F.max("count").cast("int").alias("_times"))
+    rows = docs.withColumn("_size", word_count(F.col(text)))
+    rows = rows.join(times, rows[key].eqNullSafe(times["_key"]) & (F.col("_size") == F.col("size")))
+    return rows.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*(docs[c] for c in docs.columns))
+
+
 def document_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words the mix takes of every document."""
     pieces = mix_sources(read_table(spark, base, "documents"))
