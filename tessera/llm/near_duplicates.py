@@ -111,8 +111,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     candidate_pairs(entries).write.parquet(f"{folder}/pairs")
     pairs = read(f"{folder}/pairs")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    rows.select("node", "text").join(wanted, "node", "left_semi").dropDuplicates(["node"]).write.parquet(f"{folder}/texts")
+    # one copy of each text: joined by text and key, a text with many copies goes to many tasks
+    firsts = found.groupBy("node").agg(F.min("key").alias("first"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(firsts, "node")
+    one = (rows["node"] == wanted["node"]) & rows["key"].eqNullSafe(wanted["first"])
+    rows.join(wanted, one, "left_semi").select("node", "text").dropDuplicates(["node"]).write.parquet(f"{folder}/texts")
     texts = read(f"{folder}/texts")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +129,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     links = both.select("a", "b", "ta", "tb").mapInArrow(confirm, "a long, b long")
     roots = connected_components(links)
 
-    firsts = found.groupBy("node").agg(F.min("key").alias("first")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    firsts = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = firsts.groupBy("root").agg(F.min("first").alias("group"))
     return firsts.join(groups, "root").select("node", "first", "group")
 
