@@ -10,9 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm import quality_rules
 from tessera.llm.decontamination import CONTAMINATED, find_passages
 from tessera.llm.near_duplicates import keep_one_of_each_group
-from tessera.llm.quality_rules import judge, trusted_documents
 from tessera.llm.source_mix import mixed_documents
 from tessera.llm.token_files import read_token_ids, write_token_ids
 from tessera.session import scratch_path
@@ -21,7 +21,7 @@ from tessera.sources.tables import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge(docs, trusted_documents(spark, sf_dir)).where("kept").select(docs.columns)
+    return quality_rules.good_documents(docs, quality_rules.trusted_documents(spark, sf_dir))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -108,6 +108,15 @@ def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str =
         "kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio)).drop("_words", "_lines", "_pairs", "_ratios", "_runs")
 
 
+def good_documents(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows that ``judge`` keeps, with their own columns."""
+    # A filter on the verdict would be moved below the steps that lead to it, and compute them many times over. It stays
+    # where it is when it looks at an exploded array.
+    rows = judge(docs, trusted, key, text)
+    rows = rows.withColumn("_good", F.explode_outer(F.when(F.col("kept"), F.array(F.lit(True)))))
+    return rows.where("_good is not null").select(docs.columns)
+
+
 def trusted_documents(spark: SparkSession, base: str) -> DataFrame:
     """Keys of the documents that were labelled as good."""
     return read_table(spark, base, "labels").where("quality = 1").select("doc_id")
