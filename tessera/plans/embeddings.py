@@ -100,14 +100,14 @@ def kmeans_report(assigned: DataFrame) -> DataFrame:
 
 
 def refine_centroids(spark: SparkSession, base: str, max_steps: int = 50) -> DataFrame:
-    """Start one centre per label at its mean embedding and run assign-and-average steps."""
+    """Start one centre per label at its mean embedding and run assign-and-average steps over all vectors."""
     from pyspark.ml.stat import Summarizer
 
     e = labelled(spark, base)
     starts = (with_features(e).groupBy("label").agg(Summarizer.mean(F.col("features")).alias("m"))
               .orderBy("label").collect())
     labels = [int(r["label"]) for r in starts]
-    centres, steps, counts = lloyd(e, "embedding", np.array([r["m"].toArray() for r in starts]), max_steps)
+    centres, steps, counts = lloyd(embeddings(spark, base), "embedding", np.array([r["m"].toArray() for r in starts]), max_steps)
     rows = [(labels[i], int(counts[i]), int(steps), [float(x) for x in centres[i]]) for i in range(len(labels))]
     return spark.createDataFrame(rows, "cluster int, members long, steps int, centre array<double>")
 
@@ -179,7 +179,7 @@ def knn_classify(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """Majority label of the k nearest other vectors (ties in distance by vec_id, in votes by label)."""
     e = embeddings(spark, base)
     nn = exact_neighbours(e, "vec_id", "embedding", k)
-    labels = e.select(F.col("vec_id").alias("o"), F.col("label").alias("nl"))
+    labels = e.where("label is not null").select(F.col("vec_id").alias("o"), F.col("label").alias("nl"))
     votes = nn.join(labels, "o").groupBy("q", "nl").agg(F.count(F.lit(1)).alias("n"))
     best = votes.groupBy("q").agg(F.max(F.struct("n", (-F.col("nl")).alias("neg"))).alias("b"))
     pred = best.select(F.col("q").alias("vec_id"), (-F.col("b.neg")).cast("int").alias("prediction"))

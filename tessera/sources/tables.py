@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,15 +14,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, base: str, name: str, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Read table ``name`` as a file stream with its stored schema declared up front.
 
     The base folder is watched for files named ``<name>.parquet`` (or parts
-    inside such a folder), so new files dropped there arrive as new micro-batches.
+    inside such a folder), so new files dropped there arrive as new micro-batches of about
+    ``max_bytes_per_trigger`` each. The folder may lie in any store that Spark reads.
     """
     schema = read_table(spark, base, name).schema
     path = table_path(base, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)

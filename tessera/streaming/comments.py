@@ -3,8 +3,8 @@
 The source is the comment table read as a file stream (new files in its
 folder arrive as new micro-batches). Re-delivered copies are removed by a
 stateful ``dropDuplicates`` on the comment id, whose state is partitioned by id
-across the shuffle partitions; event-time windows use a watermark wider than
-the promised lateness, so late rows still land in their own windows.
+across the shuffle partitions. Event-time windows keep every row, however late its
+file arrives; a deployment that knows its lateness can bound the state by it.
 """
 
 from __future__ import annotations
@@ -17,13 +17,12 @@ from tessera.session import scratch_path
 from tessera.sources.tables import read_table_stream
 from tessera.streaming.runner import run_append, run_per_batch, run_update
 
-LATENESS = "12 hours"
 LOWER_AND_DIGITS = "abcdefghijklmnopqrstuvwxyz0123456789"
 LETTERS_52 = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def comment_stream(spark: SparkSession, base: str, max_files: int = 1) -> DataFrame:
-    return read_table_stream(spark, base, "comments", max_files)
+def comment_stream(spark: SparkSession, base: str) -> DataFrame:
+    return read_table_stream(spark, base, "comments")
 
 
 def unique_comments(stream: DataFrame) -> DataFrame:
@@ -31,10 +30,10 @@ def unique_comments(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["id"])
 
 
-def _event_time(stream: DataFrame) -> DataFrame:
-    return (stream.where(F.col("timestamp").isNotNull())
-            .withColumn("ts", F.timestamp_seconds("timestamp"))
-            .withWatermark("ts", LATENESS))
+def _event_time(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Adds ``ts``. With ``lateness``, rows that come later than that are dropped and old windows leave the state."""
+    timed = stream.where(F.col("timestamp").isNotNull()).withColumn("ts", F.timestamp_seconds("timestamp"))
+    return timed.withWatermark("ts", lateness) if lateness else timed
 
 
 def _run_dir(spark: SparkSession, run_dir: str | None, name: str) -> str:
@@ -111,10 +110,11 @@ def stream_exclude_and_count(spark: SparkSession, base: str) -> DataFrame:
 
 # --- windows on event time ----------------------------------------------------
 
-def sliding_word_lengths(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+def sliding_word_lengths(spark: SparkSession, base: str, run_dir: str | None = None,
+                         lateness: str | None = None) -> DataFrame:
     """Words per length in 5-second windows sliding every 2 seconds of comment time."""
     run_dir = _run_dir(spark, run_dir, "sliding-word-lengths")
-    s = _event_time(unique_comments(comment_stream(spark, base)))
+    s = _event_time(unique_comments(comment_stream(spark, base)), lateness)
     words = s.select("ts", F.explode(whitespace_words("tweet")).alias("w"))
     counts = (words.groupBy(F.window("ts", "5 seconds", "2 seconds").alias("win"),
                             F.length("w").cast("int").alias("length"))
@@ -132,10 +132,11 @@ def words_since_start(spark: SparkSession, base: str, run_dir: str | None = None
     return run_update(total, run_dir, ["k"]).select("words")
 
 
-def sliding_character_counts(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+def sliding_character_counts(spark: SparkSession, base: str, run_dir: str | None = None,
+                             lateness: str | None = None) -> DataFrame:
     """Comments and per-character counts of a-z and 0-9 in 10-second windows sliding every second."""
     run_dir = _run_dir(spark, run_dir, "sliding-character-counts")
-    s = _event_time(unique_comments(comment_stream(spark, base)))
+    s = _event_time(unique_comments(comment_stream(spark, base)), lateness)
     aggs = [F.count(F.lit(1)).alias("lines")] + \
         [F.sum(char_count("tweet", ch)).alias(f"n_{ch}") for ch in LOWER_AND_DIGITS]
     counts = s.groupBy(F.window("ts", "10 seconds", "1 second").alias("win")).agg(*aggs)
@@ -145,10 +146,11 @@ def sliding_character_counts(spark: SparkSession, base: str, run_dir: str | None
     return run_update(flat, run_dir, ["window_start"])
 
 
-def interval_report(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+def interval_report(spark: SparkSession, base: str, run_dir: str | None = None,
+                    lateness: str | None = None) -> DataFrame:
     """Comments, words and characters per 20-second tumbling window of comment time."""
     run_dir = _run_dir(spark, run_dir, "interval-report")
-    s = _event_time(unique_comments(comment_stream(spark, base)))
+    s = _event_time(unique_comments(comment_stream(spark, base)), lateness)
     counts = s.groupBy(F.window("ts", "20 seconds").alias("win")).agg(
         F.count(F.lit(1)).alias("comments"),
         F.sum(F.size(whitespace_words("tweet"))).cast("long").alias("words"),

@@ -9,8 +9,6 @@ from tessera.session import scratch_path
 from tessera.sources.tables import read_table, read_table_stream
 from tessera.streaming.runner import run_append
 
-LATENESS = "1 day"
-
 
 def enrich_with_customers(events: DataFrame, customers: DataFrame) -> DataFrame:
     """Stream-static inner join of events to customers on user_id = c_custkey.
@@ -28,16 +26,20 @@ def events_enrich_stream(spark: SparkSession, base: str, run_dir: str | None = N
     return run_append(enrich_with_customers(stream, read_table(spark, base, "customer")), run_dir)
 
 
-def views_then_purchases(views: DataFrame, purchases: DataFrame, within: str = "1 hour") -> DataFrame:
+def views_then_purchases(views: DataFrame, purchases: DataFrame, within: str = "1 hour",
+                         lateness: str | None = None) -> DataFrame:
     """Each view paired with the same user's purchases at or after it and at most ``within`` later.
 
-    Both sides carry a watermark, so the join state for a view is dropped once
-    no purchase inside its interval can still arrive.
+    With ``lateness``, both sides carry a watermark, so the join state for a view is dropped once no purchase inside
+    its interval can still arrive. Without it every pair is found, in whatever order files arrive.
     """
-    v = views.select(F.col("event_id").alias("view_id"), F.col("user_id").alias("v_user"),
-                     F.col("ts").cast("timestamp").alias("v_ts")).withWatermark("v_ts", LATENESS)
-    p = purchases.select(F.col("event_id").alias("purchase_id"), F.col("user_id").alias("p_user"),
-                         F.col("ts").cast("timestamp").alias("p_ts")).withWatermark("p_ts", LATENESS)
+    def timed(side: DataFrame, column: str) -> DataFrame:
+        return side.withWatermark(column, lateness) if lateness else side
+
+    v = timed(views.select(F.col("event_id").alias("view_id"), F.col("user_id").alias("v_user"),
+                     F.col("ts").cast("timestamp").alias("v_ts")), "v_ts")
+    p = timed(purchases.select(F.col("event_id").alias("purchase_id"), F.col("user_id").alias("p_user"),
+                         F.col("ts").cast("timestamp").alias("p_ts")), "p_ts")
     cond = ((F.col("v_user") == F.col("p_user")) & (F.col("p_ts") >= F.col("v_ts"))
             & (F.col("p_ts") <= F.col("v_ts") + F.expr(f"interval {within}")))
     return v.join(p, cond, "inner").select(

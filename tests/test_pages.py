@@ -49,3 +49,11 @@ def test_name_permutation_keeps_multiset(spark, base):
     assert sorted(a.family_name) == sorted(raw.family_name)
     for c in ("employee_id", "first_name", "gender"):
         assert list(a[c]) == list(raw[c])
+
+
+def test_only_href_attributes_and_valid_links_count(spark):
+    from tessera.sources.html import page_links
+
+    html = '<a data-href="/no">x</a><a class="c" href="/yes">y</a><a href="http://[x">bad</a>'
+    got = page_links(spark.createDataFrame([(1, "http://h/", html)], "page_id long, url string, html string")).collect()
+    assert {r.link for r in got} == {"http://h/yes"}

@@ -3,9 +3,11 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import comments as cm
 from tessera.plans import tweets as tw
+from tessera.sources.tables import read_table_stream
 from tessera.streaming import comments as sc
 from tessera.streaming import events as ev
 from tessera.streaming import messages as msg
@@ -91,7 +93,21 @@ def test_exclude_and_count_totals(spark, base):
     assert (got_dropped[0]["dropped"] if got_dropped else 0) == sum(all_words.values()) - sum(want_kept.values())
 
 
-def test_running_count_resumes_after_restart(spark, data_root):
+@pytest.mark.parametrize("form", ["shuffled parts", "uri"])
+def test_late_files_and_uris_lose_no_rows(spark, data_root, form):
+    """Part files out of time order, and folders named by a URI, give the same windows as one file."""
+    one = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="comments-parts-")
+    table = pq.read_table(os.path.join(one, "comments.parquet")).sort_by([("timestamp", "descending")])
+    os.makedirs(os.path.join(folder, "comments.parquet"))
+    for i in range(4):
+        size = table.num_rows // 4 + 1
+        pq.write_table(table.slice(i * size, size), os.path.join(folder, "comments.parquet", f"part-{i}.parquet"))
+    got = sc.interval_report(spark, f"file://{folder}" if form == "uri" else folder).agg(F.sum("comments")).first()[0]
+    assert got == spark.read.parquet(f"{one}/comments.parquet").where("timestamp is not null").select("id").distinct().count()
+
+
+def test_running_count_resumes_after_restart(spark, data_root, monkeypatch):
     """Stream two files, stop, add a third, restart from the checkpoint: equals the batch count."""
     src = pq.read_table(os.path.join(data_root, "sf0.001", "comments.parquet"))
     n = src.num_rows
@@ -104,6 +120,7 @@ def test_running_count_resumes_after_restart(spark, data_root):
     pq.write_table(src.slice(2 * n // 3, n - 2 * n // 3), os.path.join(folder, "comments.parquet", "part-2.parquet"))
     resumed = sc.running_word_count(spark, folder, run_dir)
     assert_same(resumed, cm.COMMENT_WORD_COUNT_SQL, os.path.join(data_root, "sf0.001"))
+    monkeypatch.setattr(sc, "comment_stream", lambda s, base: read_table_stream(s, base, "comments", max_bytes_per_trigger=1))
     batches = sc.batch_word_count(spark, folder, tempfile.mkdtemp(prefix="run-"))
     assert batches.select("batch_id").distinct().count() == 3
 
