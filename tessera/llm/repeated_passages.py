@@ -21,7 +21,7 @@ from tessera.sources.tables import read_table
 
 PHRASE = 13
 SHARD_BYTES = 6_000_000
-AUTOMATON_PHRASES = 50_000
+AUTOMATON_PHRASES = 20_000
 _WORDS = BoundedCache(xxhash.xxh64_intdigest)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -80,7 +80,8 @@ def _remove(docs: pa.Table, recurring: pa.Table) -> pa.Table:
     wanted = before | (keys[begin] < keys[last] if len(begin) else before)
     phrases, before, first = shard.at[order[begin[wanted]]], before[wanted], keys[begin[wanted]]
 
-    # One character for each word of a recurring phrase lets the automata compare words as they are.
+    # Three characters for each word of a recurring phrase let the automata compare words as they are. An automaton's
+    # node searches its branches one by one, so each of the three comes from an alphabet of its own of 128 characters.
     flat = [w for words in shard.words for w in words]
     edges = np.bincount(phrases, minlength=len(flat) + 1) - np.bincount(phrases + PHRASE, minlength=len(flat) + 1)
     letters = np.cumsum(edges)[:-1] > 0
@@ -88,15 +89,16 @@ def _remove(docs: pa.Table, recurring: pa.Table) -> pa.Table:
     codes = np.zeros(len(flat) + len(shard.words), "<u4")  # a zero after each document
     place = np.arange(len(flat)) + shard.doc
     codes[place] = [names.get(w, 0) for w in flat]
-    text = codes.tobytes().decode("utf-32-le", "surrogatepass")
+    text = np.stack([codes >> 14, codes >> 7 & 127 | 1 << 15, codes & 127 | 1 << 16], 1).astype("<u4").tobytes().decode("utf-32-le")
     covered = np.zeros(len(codes) + 1, np.int64)
     owner = np.repeat(np.arange(len(shard.words)), shard.sizes + 1)
     for i in range(0, len(phrases), AUTOMATON_PHRASES):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, start in enumerate(place[phrases[i : i + AUTOMATON_PHRASES]].tolist(), i):
-            automaton.add_word(text[start : start + PHRASE], number)
+            automaton.add_word(text[3 * start : 3 * (start + PHRASE)], number)
         automaton.make_automaton()
         found = np.array(list(automaton.iter(text)), np.int64).reshape(-1, 2)
+        found[:, 0] //= 3
         doc = owner[found[:, 0]]
         ends = found[shard.named[doc] & (before[found[:, 1]] | (first[found[:, 1]] < shard.keys[doc])), 0]
         covered += np.bincount(ends - PHRASE + 1, minlength=len(covered)) - np.bincount(ends + 1, minlength=len(covered))
