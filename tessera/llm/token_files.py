@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,19 +27,43 @@ from tessera.sources.tables import read_table
 SEGMENT_IDS = 4_000_000
 SEGMENTS = "part int, segment int, keys array<long>, lengths array<long>, ids binary"
 WORDS = re.compile(f"[^{WHITE_SPACE}]+").findall
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # str.split takes these for white space, the tokenizers do not
+LATIN_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
+LATIN = re.compile(f"[{LATIN_LETTERS}]+").fullmatch
+LATIN_THEN_MARK = re.compile(f"([{LATIN_LETTERS}]+)([,.;:!?#$%*].*)", re.DOTALL).fullmatch
+
+
+def _words(text: str) -> list[str]:
+    return WORDS(text) if any(c in text for c in SEPARATORS) else text.split()
 
 
 @lru_cache(maxsize=2)
 def _word_ids(tokenizer_file: str) -> BoundedCache:
+    """The ids of each word as bytes. New words are common, so their usual forms skip the tokenizer's own splitting."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    return BoundedCache(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+    merge, symbols = tokenizer.model.tokenize, {}
+    for letter in LATIN_LETTERS:
+        [(symbols[ord(letter)], _)] = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+
+    def encode(word: str) -> bytes:
+        if LATIN(word):
+            ids = [token.id for token in merge(word.translate(symbols))]
+        elif parts := LATIN_THEN_MARK(word):
+            return known[parts[1]] + known[parts[2]]
+        else:
+            ids = tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    known = BoundedCache(encode)
+    return known
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, key: str = "doc_id",
                     text: str = "text") -> None:
     """Writes the ids of every whole text, each followed by ``end_id``, to a new folder ``path``.
 
-    The tokenizer must drop white space, as then a text's ids are those of its words in turn. Documents lie in
+    The tokenizer must drop white space, change letters one by one and split words only at other characters, as then
+    a text's ids are those of its words in turn. Documents lie in
     ascending order of their key, with null keys first and repeated keys ordered by text. A null text is an empty
     one and has the end id only. An empty table gives a folder without rows.
     """
@@ -58,7 +83,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
         for batch in batches:
             for name, value in zip(batch.column(0).to_pylist(), texts_of(batch, "text")):
                 keys.append(name)
-                coded.append(b"".join([ids_of[w] for w in WORDS(value)]) + end)
+                coded.append(b"".join([ids_of[w] for w in _words(value)]) + end)
                 size += len(coded[-1]) // 4
                 if size >= SEGMENT_IDS:
                     yield packed()
