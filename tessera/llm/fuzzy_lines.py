@@ -28,6 +28,14 @@ def _entries(hashes: str) -> Column:
     return F.array(*(F.xxhash64(F.lit(band), least(2 * band), least(2 * band + 1)) for band in range(BANDS)))
 
 
+def _similar(a: str, b: str) -> Column:
+    """Whether the shingles of two texts have the wanted Jaccard similarity; lambdas compute each part once."""
+    shingles = lambda c: F.array_distinct(F.transform(F.regexp_extract_all(c, F.lit(r"(?s)(?=(.{5}))"), F.lit(1)), lambda s: F.xxhash64(s)))
+    sizes = F.transform(F.array(F.struct(shingles(a).alias("a"), shingles(b).alias("b"))), lambda x: F.struct(
+        F.size(F.array_intersect(x["a"], x["b"])).alias("shared"), (F.size(x["a"]) + F.size(x["b"])).alias("total")))
+    return F.exists(sizes, lambda n: n["shared"] >= SIMILARITY * (n["total"] - n["shared"]))
+
+
 def fuzzy_line_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The groups of equal and similar lines; one line of each group is kept.
 
@@ -47,11 +55,9 @@ def fuzzy_line_groups(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     lines.select("node", "content").join(wanted, "node", "left_semi").dropDuplicates(["node"]).write.parquet(f"{folder}/contents")
-    parts = F.array_distinct(F.transform(F.regexp_extract_all("content", F.lit(r"(?s)(?=(.{5}))"), F.lit(1)), lambda s: F.xxhash64(s)))
-    contents = read(f"{folder}/contents").select("node", parts.alias("parts"))
-    both = pairs.join(contents.withColumnsRenamed({"node": "a", "parts": "pa"}), "a").join(
-        contents.withColumnsRenamed({"node": "b", "parts": "pb"}), "b").withColumn("shared", F.size(F.array_intersect("pa", "pb")))
-    links = both.where(F.col("shared") >= SIMILARITY * (F.size("pa") + F.size("pb") - F.col("shared"))).select("a", "b")
+    contents = read(f"{folder}/contents")  # texts are far smaller to shuffle than the hashes of their shingles
+    both = pairs.join(contents.toDF("a", "text_a"), "a").join(contents.toDF("b", "text_b"), "b")
+    links = both.where(_similar("text_a", "text_b")).select("a", "b")
 
     firsts = found.groupBy("node").agg(F.min(F.struct("key", "line")).alias("first"))
     firsts = firsts.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
