@@ -21,7 +21,8 @@ from tessera.sources.tables import read_table
 
 PHRASE = 13
 SHARD_BYTES = 6_000_000
-AUTOMATON_PHRASES = 20_000
+AUTOMATON_PHRASES = 60_000
+LETTER_BITS = 5
 _WORDS = BoundedCache(xxhash.xxh64_intdigest)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -35,6 +36,7 @@ class _Shard:
         self.named = np.array(keys.is_valid())
         self.keys = np.array(keys.fill_null(0), np.int64)
         own = np.array([_WORDS[w] for words in self.words for w in words], np.uint64)
+        self.letters = (own >> np.uint64(64 - LETTER_BITS)).astype(np.uint8) + np.uint8(1)
         found = np.zeros(max(0, len(own) - PHRASE + 1), np.uint64)
         for i in range(PHRASE):
             found = found * _STEP + own[i : i + len(found)]
@@ -46,7 +48,8 @@ class _Shard:
 
 def _deal(shard: int, table: pa.Table, parts: int) -> pa.Table:
     """The shard's distinct phrase hashes, dealt out over ``parts`` blocks."""
-    hashes = np.unique(_Shard(table["key"], table["text"]).hashes)
+    hashes = np.sort(_Shard(table["key"], table["text"]).hashes)
+    hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
     part = (hashes % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     blocks = np.split(hashes[order], np.cumsum(np.bincount(part, minlength=parts))[:-1])
@@ -76,33 +79,30 @@ def _remove(docs: pa.Table, recurring: pa.Table) -> pa.Table:
     hashes, keys = shard.hashes[order], key[order]
     begin = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
     last = np.append(begin[1:], len(hashes)) - 1
-    before = np.isin(hashes[begin], earlier)
+    before = np.isin(hashes[begin], earlier, assume_unique=True)
     wanted = before | (keys[begin] < keys[last] if len(begin) else before)
     phrases, before, first = shard.at[order[begin[wanted]]], before[wanted], keys[begin[wanted]]
 
-    # Three characters for each word of a recurring phrase let the automata compare words as they are. An automaton's
-    # node searches its branches one by one, so each of the three comes from an alphabet of its own of 128 characters.
-    flat = [w for words in shard.words for w in words]
-    edges = np.bincount(phrases, minlength=len(flat) + 1) - np.bincount(phrases + PHRASE, minlength=len(flat) + 1)
-    letters = np.cumsum(edges)[:-1] > 0
-    names = {w: i for i, w in enumerate(dict.fromkeys(flat[i] for i in np.flatnonzero(letters)), 1)}
-    codes = np.zeros(len(flat) + len(shard.words), "<u4")  # a zero after each document
-    place = np.arange(len(flat)) + shard.doc
-    codes[place] = [names.get(w, 0) for w in flat]
-    text = np.stack([codes >> 14, codes >> 7 & 127 | 1 << 15, codes & 127 | 1 << 16], 1).astype("<u4").tobytes().decode("utf-32-le")
-    covered = np.zeros(len(codes) + 1, np.int64)
-    owner = np.repeat(np.arange(len(shard.words)), shard.sizes + 1)
+    # An automaton's node searches its branches one by one, so words are spelt with few letters: one for each word, by
+    # its hash. Where the letters of a phrase occur, the phrase's own hash tells whether it is one that recurs.
+    flat = np.concatenate([shard.letters, np.zeros(PHRASE, np.uint8)])
+    text, hash_at = flat.tobytes().decode("ascii"), np.zeros(len(flat), np.uint64)
+    valid = np.zeros(len(flat), bool)
+    hash_at[shard.at], valid[shard.at] = shard.hashes, True
+    recurrent = hashes[begin[wanted]]  # ascending
+    covered = np.zeros(len(flat) + 1, np.int64)
     for i in range(0, len(phrases), AUTOMATON_PHRASES):
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, start in enumerate(place[phrases[i : i + AUTOMATON_PHRASES]].tolist(), i):
-            automaton.add_word(text[3 * start : 3 * (start + PHRASE)], number)
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for start in phrases[i : i + AUTOMATON_PHRASES].tolist():
+            automaton.add_word(text[start : start + PHRASE])
         automaton.make_automaton()
-        found = np.array(list(automaton.iter(text)), np.int64).reshape(-1, 2)
-        found[:, 0] //= 3
-        doc = owner[found[:, 0]]
-        ends = found[shard.named[doc] & (before[found[:, 1]] | (first[found[:, 1]] < shard.keys[doc])), 0]
-        covered += np.bincount(ends - PHRASE + 1, minlength=len(covered)) - np.bincount(ends + 1, minlength=len(covered))
-    gone = (np.cumsum(covered)[:-1] > 0)[place]
+        starts = np.fromiter((end for end, _ in automaton.iter(text)), np.int64) - PHRASE + 1
+        starts = starts[valid[starts]]
+        number = i + np.searchsorted(recurrent[i : i + AUTOMATON_PHRASES], hash_at[starts])
+        number = np.minimum(number, len(recurrent) - 1)
+        same = (recurrent[number] == hash_at[starts]) & (before[number] | (first[number] < shard.keys[shard.doc[starts]]))
+        covered += np.bincount(starts[same], minlength=len(covered)) - np.bincount(starts[same] + PHRASE, minlength=len(covered))
+    gone = np.cumsum(covered)[: len(shard.letters)] > 0
     removed = np.bincount(shard.doc[gone], minlength=len(shard.words))
     kept, ends = [], np.cumsum(shard.sizes)
     for words, n, end in zip(shard.words, removed, ends):
