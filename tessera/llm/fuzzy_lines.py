@@ -1,20 +1,30 @@
-"""Fuzzy line deduplication by MinHash, in DataFrame functions only.
+"""Fuzzy line deduplication by MinHash.
 
-Signatures are made from the shingles of nine characters that start at a word, which costs a sixth of all shingles;
-candidates are then confirmed by the exact Jaccard similarity of all their shingles of five characters.
+Signatures come from longer shingles than the comparison, as unrelated lines share many short ones. Lines that share a
+band are confirmed by the exact Jaccard similarity of their shingles of five characters. NumPy works on the characters of a whole Arrow batch at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import candidate_pairs, connected_components
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
+SHINGLE = 5
 SIMILARITY = 0.8
-BANDS = 5  # of two MinHash values each: 0.994 of pairs at the threshold share a band
+SIGNED = 10  # characters in a shingle of the signature
+BANDS = 10  # of two MinHash values each: 0.994 of pairs at the threshold share a band if their changes are apart
+BATCH_LINES = 2048
+_MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, 2 * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -23,17 +33,64 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.where(F.col("content").rlike(r"[^\x20\x09-\x0D]")).withColumn("node", F.xxhash64("content"))
 
 
-def _entries(hashes: str) -> Column:
-    least = lambda seed: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(seed))))
-    return F.array(*(F.xxhash64(F.lit(band), least(2 * band), least(2 * band + 1)) for band in range(BANDS)))
-
-
-def _similar(a: str, b: str) -> Column:
-    """Whether the shingles of two texts have the wanted Jaccard similarity; lambdas compute each part once."""
-    shingles = lambda c: F.array_distinct(F.transform(F.regexp_extract_all(c, F.lit(r"(?s)(?=(.{5}))"), F.lit(1)), lambda s: F.xxhash64(s)))
-    sizes = F.transform(F.array(F.struct(shingles(a).alias("a"), shingles(b).alias("b"))), lambda x: F.struct(
-        F.size(F.array_intersect(x["a"], x["b"])).alias("shared"), (F.size(x["a"]) + F.size(x["b"])).alias("total")))
-    return F.exists(sizes, lambda n: n["shared"] >= SIMILARITY * (n["total"] - n["shared"]))
+def shingle_hashes(lines: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of the lines in turn, and how many each line has."""
+    texts = lines.to_pylist()
+    sizes = np.array([len(t) for t in texts], np.int64)
+    points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    found = np.zeros(max(0, len(points) - size + 1), np.uint64)
+    for i in range(size):
+        found = (found ^ points[i : i + len(found)]) * _STEP
+    found ^= found >> np.uint64(32)
+    left = np.repeat(np.cumsum(sizes), sizes)[: len(found)] - np.arange(len(found))  # characters up to the line's end
+    return found[left >= size], np.maximum(sizes - size + 1, 0)
+
+
+def band_entries(lines: pa.Array) -> pa.Array:
+    """A number for each band of each line's signature; null for lines without a shingle."""
+    # two spaces in front, so that a line of eight characters has a shingle
+    found, counts = shingle_hashes(pc.binary_join_element_wise("  ", lines, ""), SIGNED)
+    full = counts > 0
+    entries = np.zeros((len(lines), BANDS), np.uint64)
+    if full.any():
+        begin = (np.cumsum(counts) - counts)[full]
+        least = []
+        for factor in _MULTIPLIERS:
+            mixed = found * factor
+            mixed ^= mixed >> np.uint64(32)
+            least.append(np.minimum.reduceat(mixed * factor, begin))
+        for band in range(BANDS):
+            entries[full, band] = (least[2 * band] * _STEP ^ least[2 * band + 1]) * _MULTIPLIERS[band]
+    offsets = pa.array(np.arange(len(lines) + 1) * BANDS, pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(entries.view(np.int64).reshape(-1)), mask=pa.array(~full))
+
+
+def similar(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """Whether the sets of shingles of each two lines have the wanted Jaccard similarity."""
+    sets = []
+    for lines in (a, b):
+        found, counts = shingle_hashes(lines)
+        # the pair's number and 48 bits of the hash
+        named = np.sort(np.repeat(np.arange(len(lines), dtype=np.uint64), counts) << np.uint64(48) | found >> np.uint64(16))
+        sets.append(named[np.append(True, named[1:] != named[:-1])] if len(named) else named)
+    count = lambda named: np.bincount((named >> np.uint64(48)).astype(np.int64), minlength=len(a))
+    shared = count(np.intersect1d(*sets, assume_unique=True))
+    return shared >= SIMILARITY * (count(sets[0]) + count(sets[1]) - shared)
+
+
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for i in range(0, len(whole), BATCH_LINES):
+            batch = whole.slice(i, BATCH_LINES)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], band_entries(batch.column("content"))],
+                                             names=["key", "line", "node", "entries"])
+
+
+def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for i in range(0, len(whole), BATCH_LINES):
+            batch = whole.slice(i, BATCH_LINES)
+            yield batch.select(["a", "b"]).filter(pa.array(similar(batch.column("text_a"), batch.column("text_b"))))
 
 
 def fuzzy_line_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -46,9 +103,9 @@ def fuzzy_line_groups(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     folder, read = scratch_path(docs.sparkSession, "lines"), docs.sparkSession.read.parquet
     lines = _lines(docs, key, text)
-    starts = F.regexp_extract_all(F.concat(F.lit(" "), "content"), F.lit(r"(?=(\s\S.{7}))"), F.lit(1))
-    hashed = lines.select("key", "line", "node", F.transform(starts, lambda s: F.xxhash64(s)).alias("hashes"))
-    hashed.select("key", "line", "node", F.when(F.size("hashes") > 0, _entries("hashes")).alias("entries")).write.parquet(f"{folder}/lines")
+    kind = dict(lines.dtypes)["key"]
+    signed = lines.select("key", "line", "node", "content").mapInArrow(_sign, f"key {kind}, line int, node long, entries array<long>")
+    signed.write.parquet(f"{folder}/lines")
     found = read(f"{folder}/lines")
     candidate_pairs(found.select("node", F.explode("entries").alias("entry")).distinct()).write.parquet(f"{folder}/pairs")
     pairs = read(f"{folder}/pairs")
@@ -57,7 +114,7 @@ def fuzzy_line_groups(docs: DataFrame, key: str = "doc_id", text: str = "text")
     lines.select("node", "content").join(wanted, "node", "left_semi").dropDuplicates(["node"]).write.parquet(f"{folder}/contents")
     contents = read(f"{folder}/contents")  # texts are far smaller to shuffle than the hashes of their shingles
     both = pairs.join(contents.toDF("a", "text_a"), "a").join(contents.toDF("b", "text_b"), "b")
-    links = both.where(_similar("text_a", "text_b")).select("a", "b")
+    links = both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
 
     firsts = found.groupBy("node").agg(F.min(F.struct("key", "line")).alias("first"))
     firsts = firsts.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))

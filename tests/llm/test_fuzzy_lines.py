@@ -2,7 +2,9 @@ import collections
 import itertools
 import os
 
-from tessera.llm.fuzzy_lines import fuzzy_line_groups
+import pyarrow as pa
+
+from tessera.llm.fuzzy_lines import BANDS, band_entries, fuzzy_line_groups, similar
 
 
 def test_similar_lines_share_a_group(spark, data_root):
@@ -31,3 +33,16 @@ def test_odd_rows(spark):
     assert got == {(1, 0): (1, 0, True), (1, 3): (1, 3, True), (2, 0): (1, 0, False), (2, 1): (1, 3, False), (5, 0): (5, 0, True),
                    (None, 0): (None, 0, True)}
     assert fuzzy_line_groups(docs.limit(0)).count() == 0
+
+
+def test_short_lines_among_others_have_no_entries():
+    entries = band_entries(pa.array(["a line of some length", "short", "", "another line of text", "abcdefgh"])).to_pylist()
+    assert [e and len(e) for e in entries] == [BANDS, None, None, BANDS, BANDS]
+
+
+def test_similarity_is_that_of_character_shingles():
+    lines = ["abcdefghijklmnop", "äöü€𝄞 ßabcdefgh", "aaaaaaaaaaaaaaaa", "abc", "tiny line", "abcdefgh"]
+    others = ["abcdefghijklmnoq", "äöü€𝄞 ßabcdefghi", "aaaaaaa", "abc", "other line", "abcdefghi"]
+    shingles = lambda t: {t[i:i + 5] for i in range(len(t) - 4)}
+    wanted = [len(shingles(a) & shingles(b)) >= 0.8 * len(shingles(a) | shingles(b)) for a, b in zip(lines, others)]
+    assert similar(pa.array(lines), pa.array(others)).tolist() == wanted
