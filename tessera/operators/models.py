@@ -19,12 +19,15 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
 
 def fit_linear(df: DataFrame, features: str = "features", label: str = "label", alpha: float = 0.0,
                penalty: str = "none"):
-    """Least squares, ridge (``l2``) or lasso (``l1``): loss averaged over rows plus alpha times the penalty.
+    """Least squares, ridge (``l2``) or lasso (``l1``).
 
-    Features are not standardised, so coefficients are those of the unscaled columns.
+    Minimises half the mean squared error plus alpha times the coefficients' sum of absolute values (``l1``) or half
+    their sum of squares (``l2``). Features are not standardised and the intercept is free.
     """
     from pyspark.ml.regression import LinearRegression
     enet = {"none": 0.0, "l2": 0.0, "l1": 1.0}[penalty]
+    if penalty == "l2":  # MLlib divides the penalty by the label's deviation
+        alpha *= df.agg(F.stddev_samp(label)).first()[0] or 1.0
     return LinearRegression(featuresCol=features, labelCol=label, regParam=alpha if penalty != "none" else 0.0,
                             elasticNetParam=enet, standardization=False, solver="auto").fit(df)
 

@@ -7,6 +7,7 @@ never collected.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 
@@ -106,8 +107,8 @@ def nearest_centre(v: Column, centres: np.ndarray) -> Column:
     return F.array_min(F.array(*cands))
 
 
-def lloyd(df: DataFrame, col: str, centres: np.ndarray, max_steps: int = 50):
-    """Assign-and-average steps until a step changes no assignment, or ``max_steps``.
+def lloyd(df: DataFrame, col: str, centres: np.ndarray, max_steps: int | None = None):
+    """Assign-and-average steps until a step changes no assignment, or for ``max_steps`` if given.
 
     Each step is one distributed pass computing, for every vector, its nearest
     centre under the previous and the current centres (to count changes) and
@@ -121,7 +122,7 @@ def lloyd(df: DataFrame, col: str, centres: np.ndarray, max_steps: int = 50):
     prev = None
     centres = np.array(centres, dtype=float)
     steps, counts = 0, np.zeros(len(centres), dtype=int)
-    for step in range(1, max_steps + 1):
+    for step in itertools.count(1) if max_steps is None else range(1, max_steps + 1):
         steps = step
         cur = nearest_centre(F.col("__v"), centres)["cluster"]
         changed = F.lit(1) if prev is None else (nearest_centre(F.col("__v"), prev)["cluster"] != cur).cast("int")

@@ -36,7 +36,7 @@ def dedupe_athletes(spark: SparkSession, base: str, out_dir: str | None = None)
 def medals_by_region(spark: SparkSession, base: str) -> DataFrame:
     """Medal counts per region; codes without a region fall under region NULL."""
     regions = read_table(spark, base, "noc_regions").select("noc", "region")
-    a = athletes(spark, base).join(F.broadcast(regions), "noc", "left")
+    a = athletes(spark, base).join(regions, "noc", "left")
     m = F.col("medal")
     return a.groupBy("region").agg(
         F.count_if(m == "Gold").alias("gold"), F.count_if(m == "Silver").alias("silver"),

@@ -79,7 +79,7 @@ def pca_reconstruct(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
 
 # --- clustering -----------------------------------------------------------------
 
-def kmeans_fit(df: DataFrame, k: int = 10, seed: int = 42, max_steps: int = 100):
+def kmeans_fit(df: DataFrame, k: int = 10, seed: int = 42, max_steps: int | None = None):
     """k-means|| start (MLlib), then exact assign-and-average steps to a fixed point."""
     from pyspark.ml.clustering import KMeans
 

@@ -46,3 +46,15 @@ def test_score_saved_round_trip(classes):
     loaded, scored = M.score_saved(model, classes, tempfile.mkdtemp(prefix="model-") + "/m")
     a = model.transform(classes).select(F.col("prediction").alias("p1"))
     assert [r[0] for r in a.collect()] == [r["prediction"] for r in scored.select("prediction").collect()]
+
+
+def test_ridge_minimises_the_stated_objective(spark):
+    # made-up data with a label far from unit scale
+    rng = np.random.default_rng(3)
+    x = rng.normal(0, 1, (400, 2))
+    y = 500 * x[:, 0] - 200 * x[:, 1] + rng.normal(0, 5, 400)
+    table = spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x, y)], "a double, b double, label double")
+    xc, yc = x - x.mean(0), y - y.mean()
+    want = np.linalg.solve(xc.T @ xc / 400 + 0.9 * np.eye(2), xc.T @ yc / 400)
+    got = M.fit_linear(M.assemble(table, ["a", "b"]), alpha=0.9, penalty="l2").coefficients.toArray()
+    np.testing.assert_allclose(got, want, rtol=5e-3)
