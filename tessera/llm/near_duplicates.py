@@ -2,8 +2,8 @@
 
 A sketch takes, for each of its hash functions, the three smallest of a text's five-word shingles (each labelled with
 its number among equal ones) and keeps them in text order, so texts agree on it only if they share shingles in the
-same order. Texts that share a sketch entry are aligned with the smallest and the largest text number of that entry:
-each text meets a few partners, however large its group is. Confirmed links are joined to groups.
+same order. Texts that share a sketch entry are aligned with the smallest and the largest text number of that entry,
+which joins most groups. Where that leaves an entry's texts in different groups, all of these are compared.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import BoundedCache, texts_of
-from tessera.llm.components import candidate_pairs, connected_components
+from tessera.llm.components import candidate_pairs, joining_links, similar_components
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -87,6 +87,11 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return shared / max(1, len(a) + len(b) - shared)
 
 
+def _link(texts: list[str], roots: np.ndarray) -> list[tuple[int, int]]:
+    sets = [shingles(t) for t in texts]
+    return joining_links(sets, roots, SIMILARITY, lambda i, j: similarity(sets[i], sets[j]) >= SIMILARITY)
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of equal and similar texts, similar meaning that 0.8 of their five-word shingles are shared in order.
 
@@ -121,14 +126,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = BoundedCache(shingles, 64)  # a group's texts meet the same partner
         for batch in batches:
-            alike = [similarity(shingles(a), known[b]) >= SIMILARITY for a, b in zip(texts_of(batch, "ta"), texts_of(batch, "tb"))]
+            alike = [similarity(shingles(a), known[b]) >= SIMILARITY for a, b in zip(texts_of(batch, "text_a"), texts_of(batch, "text_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("ta")), "a").join(
-        texts.select(F.col("node").alias("b"), F.col("text").alias("tb")), "b")
-    links = both.select("a", "b", "ta", "tb").mapInArrow(confirm, "a long, b long")
-    roots = connected_components(links)
-
+    roots = similar_components(entries, pairs, texts, confirm, _link)
     firsts = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = firsts.groupBy("root").agg(F.min("first").alias("group"))
     return firsts.join(groups, "root").select("node", "first", "group")

@@ -3,7 +3,10 @@ import itertools
 import os
 import random
 
-from tessera.llm.components import connected_components
+import numpy as np
+
+from tessera.llm import components as parts
+from tessera.llm.components import connected_components, joining_links
 from tessera.llm.near_duplicates import document_groups, keep_one_of_each_group, near_duplicate_groups
 
 
@@ -57,3 +60,43 @@ def test_odd_rows_and_large_groups(spark):
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["0", "900", "903", "904", "905", "None"]
     assert keep_one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_copies_that_only_resemble_their_original_are_one_group(spark):
+    rng = random.Random(5)
+    original = [f"w{rng.randrange(5000)}" for _ in range(304)]
+    texts = [original]
+    for i in range(300):
+        copy = list(original)
+        for place in range(rng.randrange(40), 304, 50):  # six or so words, too far apart to share a shingle
+            copy[place] = f"new{i}"
+        texts.append(copy)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.group for r in near_duplicate_groups(docs).collect()} == {0}
+
+
+def test_chains_without_a_centre_are_joined_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(parts, "BLOCK_NODES", 20)
+    rng = random.Random(6)
+    start = [f"w{i}" for i in range(400)]
+    rows = []
+    for chain in range(3):
+        text = [f"c{chain}"] * 5 + start
+        order = rng.sample(range(5, 300), 60)
+        for i, place in enumerate(order):
+            text[place:place + 5] = [f"c{chain}n{i}x{k}" for k in range(5)]
+            rows.append((chain * 100 + i, " ".join(text)))
+    got = {r.first: r.group for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    sets = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in rows)}
+    truth = components([(a, b) for a, b in itertools.combinations(sorted(sets), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])])
+    assert got == {i: truth.get(i, i) for i in sets}
+
+
+def test_joining_links_match_all_pairs():
+    rng = np.random.default_rng(8)
+    sets = [np.unique(np.where(rng.random(30) < 0.08, rng.integers(100, 999, 30), np.arange(30) + 30 * (i % 3))) for i in range(90)]
+    alike = lambda i, j: len(np.intersect1d(sets[i], sets[j])) >= 0.8 * len(np.union1d(sets[i], sets[j]))
+    links = joining_links(sets, np.arange(90) // 2, 0.8)
+    given = [(i, i + 1) for i in range(0, 90, 2)]
+    assert all(alike(i, j) for i, j in links)
+    assert components(links + given) == components([p for p in itertools.combinations(range(90), 2) if alike(*p)] + given)
