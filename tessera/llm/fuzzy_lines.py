@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import candidate_pairs, connected_components
+from tessera.llm.components import candidate_pairs, joining_links, similar_components
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -78,6 +78,11 @@ def similar(a: pa.Array, b: pa.Array) -> np.ndarray:
     return shared >= SIMILARITY * (count(sets[0]) + count(sets[1]) - shared)
 
 
+def _link(texts: list[str], roots: np.ndarray) -> list[tuple[int, int]]:
+    found, counts = shingle_hashes(pa.array(texts, pa.string()))
+    return joining_links([np.unique(s) for s in np.split(found, np.cumsum(counts)[:-1])], roots, SIMILARITY)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for i in range(0, len(whole), BATCH_LINES):
@@ -107,17 +112,18 @@ def fuzzy_line_groups(docs: DataFrame, key: str = "doc_id", text: str = "text")
     signed = lines.select("key", "line", "node", "content").mapInArrow(_sign, f"key {kind}, line int, node long, entries array<long>")
     signed.write.parquet(f"{folder}/lines")
     found = read(f"{folder}/lines")
-    candidate_pairs(found.select("node", F.explode("entries").alias("entry")).distinct()).write.parquet(f"{folder}/pairs")
+    entries = found.select("node", F.explode("entries").alias("entry")).distinct()
+    candidate_pairs(entries).write.parquet(f"{folder}/pairs")
     pairs = read(f"{folder}/pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    lines.select("node", "content").join(wanted, "node", "left_semi").dropDuplicates(["node"]).write.parquet(f"{folder}/contents")
+    lines.select("node", "content").join(wanted, "node", "left_semi").withColumnRenamed("content", "text").dropDuplicates(["node"]).write.parquet(
+        f"{folder}/contents")
     contents = read(f"{folder}/contents")  # texts are far smaller to shuffle than the hashes of their shingles
-    both = pairs.join(contents.toDF("a", "text_a"), "a").join(contents.toDF("b", "text_b"), "b")
-    links = both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
+    roots = similar_components(entries, pairs, contents, _confirm, _link)
 
     firsts = found.groupBy("node").agg(F.min(F.struct("key", "line")).alias("first"))
-    firsts = firsts.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    firsts = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = firsts.join(firsts.groupBy("root").agg(F.min("first").alias("group")), "root").select("node", "group")
     kept = F.col("key").eqNullSafe(F.col("group.key")) & (F.col("line") == F.col("group.line"))
     return found.join(groups, "node").select(F.col("key").alias(key), "line", F.col("group.key").alias("group_key"),

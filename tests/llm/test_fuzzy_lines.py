@@ -46,3 +46,11 @@ def test_similarity_is_that_of_character_shingles():
     shingles = lambda t: {t[i:i + 5] for i in range(len(t) - 4)}
     wanted = [len(shingles(a) & shingles(b)) >= 0.8 * len(shingles(a) | shingles(b)) for a, b in zip(lines, others)]
     assert similar(pa.array(lines), pa.array(others)).tolist() == wanted
+
+
+def test_changed_copies_of_a_common_line_are_one_group(spark):
+    common = "Subscribe to our weekly letter and never miss a story or an offer."
+    copies = sorted({common[:i] + c + common[i + 1:] for i in range(len(common)) for c in "#%+=@"})
+    docs = spark.createDataFrame([(0, common), *((i + 1, c) for i, c in enumerate(copies))], "doc_id long, text string")
+    assert len(copies) > 300
+    assert {r.group_key for r in fuzzy_line_groups(docs).collect()} == {0}
