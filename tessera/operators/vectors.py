@@ -145,9 +145,13 @@ def lloyd(df: DataFrame, col: str, centres: np.ndarray, max_steps: int | None =
 
 # --- exact nearest neighbours ---------------------------------------------------
 
-def _pairwise(a: np.ndarray, b: np.ndarray, p: int = 2, chunk: int = 256) -> np.ndarray:
+PART_ROWS = 4096  # about the most queries, and the most members, that one search task gets
+
+
+def _pairwise(a: np.ndarray, b: np.ndarray, p: int = 2) -> np.ndarray:
     """Euclidean (p = 2) or Manhattan (p = 1) distances between the rows of a and b."""
     out = np.empty((len(a), len(b)))
+    chunk = max(1, 2**22 // max(1, b.size))  # differences take 32 MB at a time
     for i in range(0, len(a), chunk):
         diff = a[i:i + chunk, None, :] - b[None, :, :]
         out[i:i + chunk] = np.sqrt((diff ** 2).sum(-1)) if p == 2 else np.abs(diff).sum(-1)
@@ -164,19 +168,20 @@ def _nearest_in_group(k: int, keep_ties: bool, p: int = 2):
             return empty
         a = np.vstack(qs["v"].to_numpy()).astype(np.float64)
         b = np.vstack(ms["v"].to_numpy()).astype(np.float64)
-        qid, oid = qs["id"].to_numpy(), ms["id"].to_numpy()
-        d = _pairwise(a, b, p)
-        d[qid[:, None] == oid[None, :]] = np.inf
-        finite = np.isfinite(d).sum(axis=1)
-        kk = np.minimum(k, finite)
-        if d.shape[1] > k:
-            kth = np.partition(d, k - 1, axis=1)[:, k - 1]
-        else:
-            kth = np.sort(d, axis=1)[:, -1]
-        kth = np.where(kk < k, np.max(np.where(np.isfinite(d), d, -np.inf), axis=1), kth)
-        keep = (d <= kth[:, None]) & np.isfinite(d) & (kk[:, None] > 0)
-        rows, cols = np.nonzero(keep)
-        return pd.DataFrame({"q": qid[rows], "o": oid[cols], "dist": d[rows, cols]})
+        order = np.argsort(ms["id"].to_numpy(), kind="stable")  # of equally near members, the first ones stay
+        b, qid, oid = b[order], qs["id"].to_numpy(), ms["id"].to_numpy()[order]
+        found = []
+        for i in range(0, len(a), 256):
+            d = _pairwise(a[i:i + 256], b, p)
+            d[(qid[i:i + 256, None] == oid[None, :]) | ~np.isfinite(d)] = np.inf
+            last = min(k, d.shape[1]) - 1
+            kth = np.partition(d, last, axis=1)[:, last, None]
+            keep, ties = d < kth, (d == kth) & np.isfinite(d)
+            if not keep_ties:
+                ties &= np.cumsum(ties, axis=1) <= k - keep.sum(axis=1, keepdims=True)
+            rows, cols = np.nonzero(keep | ties)
+            found.append(pd.DataFrame({"q": qid[i + rows], "o": oid[cols], "dist": d[rows, cols]}))
+        return pd.concat(found, ignore_index=True)
     return run
 
 
@@ -186,11 +191,12 @@ def exact_neighbours(df: DataFrame, key: str, col: str, k: int, keep_ties: bool
     comparing all pairs.
 
     Vectors are grouped into blocks around sampled centres; r_b is a block's
-    radius. Pass 1 compares each vector with its own block (one task per
-    block, distances in NumPy) and takes the k-th distance found as an upper
+    radius. Pass 1 compares each vector with its own block (distances in
+    NumPy) and takes the k-th distance found as an upper
     bound U. Pass 2 sends each vector only to the other blocks whose lower bound
     d(q, centre_b) - r_b is at most U (triangle inequality), so no closer vector
-    is missed; each target block is one task. Ties in distance are broken by
+    is missed. In both passes, the queries and the members of a large block are
+    cut into parts, and each two parts meet in a task of their own. Ties in distance are broken by
     the smaller key, or kept whole with ``keep_ties`` (every vector within the
     k-th distance). Returns (q, o, dist).
     """
@@ -198,7 +204,7 @@ def exact_neighbours(df: DataFrame, key: str, col: str, k: int, keep_ties: bool
 
     pts = df.select(F.col(key).cast("long").alias("id"), as_doubles(col).alias("v")).cache()
     n = pts.count()
-    nb = blocks or max(1, min(256, n // max(8 * k, 1)))
+    nb = blocks or max(1, min(max(256, math.isqrt(n)), n // max(8 * k, 1)))
     # block centres: the nb vectors with the smallest seeded hash (one top-k job); they only steer
     # pruning, so any choice keeps the result exact
     sample = pts.orderBy(uniform(seed, "id"), "id").limit(nb).select("v").collect()
@@ -218,9 +224,18 @@ def exact_neighbours(df: DataFrame, key: str, col: str, k: int, keep_ties: bool
     rad = np.array([float(radius.get(i, -1.0)) for i in range(len(centres))])
     schema = "q long, o long, dist double"
     run = _nearest_in_group(k, keep_ties, p)
-    both = blocked.select("id", "v", "b", F.lit(0).alias("side")).unionByName(
-        blocked.select("id", "v", "b", F.lit(1).alias("side")))
-    own = both.groupBy("b").applyInPandas(run, schema).cache()
+
+    def search(queries: DataFrame) -> DataFrame:
+        """The nearest members of block ``b`` for each query, from each part of the block."""
+        parts = lambda rows, name: rows.groupBy("b").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias(name))
+        sizes = F.broadcast(parts(queries, "qn").join(parts(blocked, "mn"), "b"))  # a row for each block
+        own_part = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+        every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+        left = queries.join(sizes, "b").select("id", "v", "b", F.lit(0).alias("side"), own_part("qn").alias("qp"), every("mn").alias("mp"))
+        right = blocked.join(sizes, "b").select("id", "v", "b", F.lit(1).alias("side"), every("qn").alias("qp"), own_part("mn").alias("mp"))
+        return left.unionByName(right).groupBy("b", "qp", "mp").applyInPandas(run, schema)
+
+    own = search(blocked.select("id", "v", "b")).cache()
     rank = Window.partitionBy("q").orderBy("dist", "o")
     bound = (own.withColumn("__r", F.row_number().over(rank)).where(F.col("__r") == k)
              .select(F.col("q").alias("id"), F.col("dist").alias("U")))
@@ -235,18 +250,10 @@ def exact_neighbours(df: DataFrame, key: str, col: str, k: int, keep_ties: bool
             ok = (lb <= u * (1 + 1e-12) + 1e-12) & (rad[None, :] >= 0) & (
                 np.arange(len(centres))[None, :] != bt["b"].to_numpy()[:, None])
             rows, cols = np.nonzero(ok)
-            yield pd.DataFrame({"id": bt["id"].to_numpy()[rows], "v": list(x[rows]), "b": cols.astype("int32"),
-                                "side": 0})
-
-    # queries probing one block are split into ``salts`` groups (members copied to each), so a block
-    # that many vectors must visit is searched by several tasks
-    salts = int(min(64, max(1, math.ceil(n / 50_000))))
-    probes = (blocked.join(bound, "id", "left").select("id", "v", "b", "U")
-              .mapInPandas(probe, "id long, v array<double>, b int, side int")
-              .withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(salts)).cast("int")))
-    members = blocked.select("id", "v", F.col("b").cast("int").alias("b"), F.lit(1).alias("side"),
-                             F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
-    other = probes.unionByName(members).groupBy("b", "salt").applyInPandas(run, schema)
+            yield pd.DataFrame({"id": bt["id"].to_numpy()[rows], "v": list(x[rows]), "b": cols.astype("int32")})
+
+    probes = blocked.join(bound, "id", "left").select("id", "v", "b", "U").mapInPandas(probe, "id long, v array<double>, b int")
+    other = search(probes.cache())
     cand = own.unionByName(other)
     if keep_ties:
         kth = cand.withColumn("__r", F.row_number().over(rank)).where(F.col("__r") == k).select(
