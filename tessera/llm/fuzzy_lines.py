@@ -1,7 +1,7 @@
 """Fuzzy line deduplication by MinHash.
 
-Signatures come from longer shingles than the comparison, as unrelated lines share many short ones. Lines that share a
-band are confirmed by the exact Jaccard similarity of their shingles of five characters. NumPy works on the characters of a whole Arrow batch at once.
+Signatures of long lines come from longer shingles than the comparison, as unrelated lines share many short ones; short
+lines have too few of those to lose any, so theirs come from the compared shingles. Lines that share a band are confirmed by the exact Jaccard similarity of their shingles of five characters. NumPy works on the characters of a whole Arrow batch at once.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +19,14 @@ from tessera.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-SIGNED = 10  # characters in a shingle of the signature
-BANDS = 10  # of two MinHash values each: 0.994 of pairs at the threshold share a band if their changes are apart
+SIGNED = 10  # characters in a shingle of a long line's signature
+# Of two MinHash values each for long lines: 0.994 of pairs at the threshold share a band if their changes are apart. Of
+# three for short ones: 0.999 do.
+BANDS = 10
+# Different shingles. Lines between these are signed both ways, so no similar pair has its lines signed differently.
+LEAST_LONG, MOST_SHORT = 46, 60
 BATCH_LINES = 2048
-_MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, 2 * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, 3 * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,36 +49,47 @@ def shingle_hashes(lines: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np
     return found[left >= size], np.maximum(sizes - size + 1, 0)
 
 
-def band_entries(lines: pa.Array) -> pa.Array:
-    """A number for each band of each line's signature; null for lines without a shingle."""
-    # two spaces in front, so that a line of eight characters has a shingle
-    found, counts = shingle_hashes(pc.binary_join_element_wise("  ", lines, ""), SIGNED)
-    full = counts > 0
-    entries = np.zeros((len(lines), BANDS), np.uint64)
-    if full.any():
-        begin = (np.cumsum(counts) - counts)[full]
-        least = []
-        for factor in _MULTIPLIERS:
+def _different(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The lines' different shingles in ascending order: the line's number and 48 bits of the hash."""
+    named = np.sort(np.repeat(np.arange(len(counts), dtype=np.uint64), counts) << np.uint64(48) | found >> np.uint64(16))
+    return named[np.append(True, named[1:] != named[:-1])] if len(named) else named
+
+
+def _count(named: np.ndarray, lines: int) -> np.ndarray:
+    return np.bincount((named >> np.uint64(48)).astype(np.int64), minlength=lines)
+
+
+def _bands(found: np.ndarray, counts: np.ndarray, values: int) -> np.ndarray:
+    """A row of band numbers for each line, each made of so many MinHash values. All lines have shingles."""
+    entries = np.zeros((len(counts), BANDS), np.uint64)
+    if len(counts):
+        begin = np.cumsum(counts) - counts
+        for i, factor in enumerate(_MULTIPLIERS[: values * BANDS]):
             mixed = found * factor
             mixed ^= mixed >> np.uint64(32)
-            least.append(np.minimum.reduceat(mixed * factor, begin))
-        for band in range(BANDS):
-            entries[full, band] = (least[2 * band] * _STEP ^ least[2 * band + 1]) * _MULTIPLIERS[band]
-    offsets = pa.array(np.arange(len(lines) + 1) * BANDS, pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.array(entries.view(np.int64).reshape(-1)), mask=pa.array(~full))
+            band = i // values
+            entries[:, band] = entries[:, band] * _STEP ^ np.minimum.reduceat(mixed * factor, begin)
+        entries *= _MULTIPLIERS[:BANDS]
+    return entries
+
+
+def band_entries(lines: pa.Array) -> pa.Array:
+    """Numbers for the bands of each line's signature; null for lines under eight characters."""
+    found, counts = shingle_hashes(lines)
+    different, full = _count(_different(found, counts), len(lines)), counts > 7 - SHINGLE + 1
+    short, long = full & (different <= MOST_SHORT), full & (different >= LEAST_LONG)
+    entries = np.concatenate([_bands(found[np.repeat(short, counts)], counts[short], 3),
+                              _bands(*shingle_hashes(lines.filter(pa.array(long)), SIGNED), 2)])
+    order = np.argsort(np.concatenate([np.flatnonzero(short), np.flatnonzero(long)]), kind="stable")
+    offsets = np.append(0, np.cumsum((short.astype(np.int32) + long) * BANDS)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(entries[order].view(np.int64).reshape(-1)), mask=pa.array(~full))
 
 
 def similar(a: pa.Array, b: pa.Array) -> np.ndarray:
     """Whether the sets of shingles of each two lines have the wanted Jaccard similarity."""
-    sets = []
-    for lines in (a, b):
-        found, counts = shingle_hashes(lines)
-        # the pair's number and 48 bits of the hash
-        named = np.sort(np.repeat(np.arange(len(lines), dtype=np.uint64), counts) << np.uint64(48) | found >> np.uint64(16))
-        sets.append(named[np.append(True, named[1:] != named[:-1])] if len(named) else named)
-    count = lambda named: np.bincount((named >> np.uint64(48)).astype(np.int64), minlength=len(a))
-    shared = count(np.intersect1d(*sets, assume_unique=True))
-    return shared >= SIMILARITY * (count(sets[0]) + count(sets[1]) - shared)
+    sets = [_different(*shingle_hashes(lines)) for lines in (a, b)]
+    shared = _count(np.intersect1d(*sets, assume_unique=True), len(a))
+    return shared >= SIMILARITY * (_count(sets[0], len(a)) + _count(sets[1], len(a)) - shared)
 
 
 def _link(texts: list[str], roots: np.ndarray) -> list[tuple[int, int]]:

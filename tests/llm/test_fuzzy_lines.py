@@ -1,6 +1,7 @@
 import collections
 import itertools
 import os
+import random
 
 import pyarrow as pa
 
@@ -54,3 +55,14 @@ def test_changed_copies_of_a_common_line_are_one_group(spark):
     docs = spark.createDataFrame([(0, common), *((i + 1, c) for i, c in enumerate(copies))], "doc_id long, text string")
     assert len(copies) > 300
     assert {r.group_key for r in fuzzy_line_groups(docs).collect()} == {0}
+
+
+def test_similar_lines_of_every_length_share_a_band():
+    rng = random.Random(9)
+    share = lambda a, b: [bool(set(x) & set(y)) for x, y in zip(band_entries(pa.array(a)).to_pylist(), band_entries(pa.array(b)).to_pylist())]
+    menu = ["Read more", "Contact us", "Sign up today", "Privacy policy", "-" * 40]
+    assert all(share(menu, ['"Read more', "-Contact us", "sign up today", "privacy policy", "-" * 90]))
+    for length in (10, 14, 20, 30, 40, 49, 50, 55, 63, 64, 65, 80, 120):
+        lines = ["".join(rng.choices("abcdefghijklmnop ", k=length - 1)) + "x" for _ in range(400)]
+        changed = ["#" * max(1, length // 12) + x for x in lines]
+        assert all(similar(pa.array(lines), pa.array(changed))) and sum(share(lines, changed)) >= 0.98 * 400
