@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tessera.sources.tables import read_table
 
 BUCKETS = 4096
-TRUSTED_DOCS = 20_000
 LEAST_RATIO = -1.0
 SPACE = r"\x20\x09-\x0D"
 
@@ -62,17 +61,13 @@ def _with_covered(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.aggregate(gaps, F.lit(0).cast("long"), lambda n, gap: n + gap)).drop("_sorted", "_at")
 
 
-def shape_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
-                 most: int = TRUSTED_DOCS) -> DataFrame:
+def shape_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row whose array ``ratios`` has each bucket's log-likelihood ratio of trusted text to all text.
 
-    All documents count for the corpus. Of the trusted ones (the keys in ``trusted``), about ``most`` at most do,
-    chosen by a hash of the key, so that their keys can be sent to every task.
+    All documents count for the corpus, and all whose keys are in ``trusted`` for the trusted text.
     """
     keys = trusted.select(F.col(key).alias("_key")).where("_key is not null").distinct()
-    share = min(1.0, most / max(1, keys.count()))
-    keys = keys.where(F.pmod(F.xxhash64("_key"), F.lit(10**9)) < int(share * 10**9))
-    flagged = docs.join(F.broadcast(keys), docs[key] == F.col("_key"), "left").select(
+    flagged = docs.join(keys, docs[key] == F.col("_key"), "left").select(
         F.col("_key").isNotNull().cast("long").alias("good"), docs[text].alias("_text"))
     # explode() would add a filter that computes the pairs twice more; empty texts give a null bucket
     pairs = _with_shape_pairs(flagged, "_text").select("good", F.explode_outer("_pairs").alias("bucket")).where("bucket is not null")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tessera.llm.quality_rules import document_rules, judge
+from tessera.llm.quality_rules import document_rules, judge, shape_ratios
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -41,3 +41,8 @@ def test_odd_rows(spark):
     assert {(r.n_words, r.n_repeat_words, r.n_dup_lines, r.kept) for r in got} == {
         (0, 0, 0, False), (120_000, 120_000, 0, False), (7, 7, 0, False), (2, 0, 1, False)}
     assert judge(docs.limit(0), trusted).count() == 0 and judge(docs, trusted.limit(0)).count() == 5
+
+
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "'Then, we went' AS text")
+    assert set(shape_ratios(docs, docs.select("doc_id")).first().ratios) == {0.0}
