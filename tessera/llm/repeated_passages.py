@@ -111,6 +111,16 @@ def _remove(docs: pa.Table, recurring: pa.Table) -> pa.Table:
     return pa.table({"key": docs["key"], "n_words": shard.sizes, "n_removed": removed.astype(np.int64), "kept_text": pa.array(kept, pa.string())})
 
 
+def _with_shard(rows: DataFrame, bounds: np.ndarray, parts: int) -> DataFrame:
+    """Adds ``shard`` by ranges of keys. Rows with a null key are compared with no others, so they are spread by text."""
+    @F.pandas_udf("int")
+    def shard_of(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, keys.to_numpy(), side="right"))
+
+    spread = F.pmod(F.xxhash64("text"), F.lit(parts)).cast("int")
+    return rows.withColumn("shard", F.when(F.col("key").isNull(), spread).otherwise(shard_of(F.coalesce("key", F.lit(0).cast("long")))))
+
+
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document without the words of 13-word phrases that a document with a smaller key has too.
 
@@ -124,11 +134,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     cuts = [i / parts for i in range(1, parts)]
     bounds = np.array(rows.agg(F.percentile_approx("key", cuts, max(10_000, 20 * parts))).first()[0] or [], np.int64) if cuts else np.zeros(0, np.int64)
 
-    @F.pandas_udf("int")
-    def shard_of(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, keys.to_numpy(), side="right"))
-
-    rows = rows.withColumn("shard", shard_of(F.coalesce("key", F.lit(0).cast("long"))))
+    rows = _with_shard(rows, bounds, parts)
 
     def deal(group: tuple, table: pa.Table) -> pa.Table:
         return _deal(group[0].as_py(), table, parts)

@@ -2,6 +2,7 @@ import hashlib
 import os
 import re
 
+import numpy as np
 import pytest
 
 from tessera.llm import repeated_passages
@@ -45,3 +46,9 @@ def test_odd_rows(spark):
     assert kept[2, 41] == "c" and kept[2, 21] == "d" and kept[None, 20] == passage and kept[9, 14] == "" and kept[-5, 0] == ""
     assert kept[8, 30_000] == ("z " * 30_000).strip()
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_rows_without_a_key_are_spread_over_the_shards(spark):
+    rows = spark.range(400).selectExpr("if(id < 200, null, id) AS key", "concat('text ', id) AS text")
+    got = repeated_passages._with_shard(rows, np.array([250, 300, 350]), 4).where("key is null").groupBy("shard").count().collect()
+    assert {r.shard for r in got} == {0, 1, 2, 3} and max(r["count"] for r in got) < 100
