@@ -37,14 +37,19 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
 
 
 class BoundedCache(dict):
-    """Computes a missing value with ``make(key)``. At ``limit`` entries the newer half goes: common keys come early."""
+    """Computes a missing value with ``make(key)``. At ``limit`` entries the newer half goes: common keys come early.
 
-    def __init__(self, make: Callable, limit: int = 600_000) -> None:
+    Keys of more than ``longest`` characters are not kept, so text without spaces takes no memory here.
+    """
+
+    def __init__(self, make: Callable, limit: int = 600_000, longest: int = 64) -> None:
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.longest = make, limit, longest
 
     def __missing__(self, key):
         value = self.make(key)
+        if len(key) > self.longest:
+            return value
         if len(self) >= self.limit:
             for old in list(self)[self.limit // 2 :]:
                 del self[old]

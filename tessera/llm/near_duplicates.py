@@ -124,7 +124,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     texts = read(f"{folder}/texts")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = BoundedCache(shingles, 64)  # a group's texts meet the same partner
+        known = BoundedCache(shingles, 64, longest=10**9)  # a group's texts meet the same partner
         for batch in batches:
             alike = [similarity(shingles(a), known[b]) >= SIMILARITY for a, b in zip(texts_of(batch, "text_a"), texts_of(batch, "text_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
