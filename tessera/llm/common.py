@@ -36,6 +36,13 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
     return [text or "" for text in batch.column(column).to_pylist()]
 
 
+def few_rows(batches: Iterable[pa.RecordBatch], most: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of a few rows, so that a worker holds few texts as Python strings at a time."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, most):
+            yield batch.slice(begin, most)
+
+
 class BoundedCache(dict):
     """Computes a missing value with ``make(key)``. At ``limit`` entries the newer half goes: common keys come early.
 

@@ -67,10 +67,12 @@ def shape_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
     All documents count for the corpus, and all whose keys are in ``trusted`` for the trusted text.
     """
     keys = trusted.select(F.col(key).alias("_key")).where("_key is not null").distinct()
-    flagged = docs.join(keys, docs[key] == F.col("_key"), "left").select(
-        F.col("_key").isNotNull().cast("long").alias("good"), docs[text].alias("_text"))
+    # The join gets two bytes for each word instead of the texts, and is of the same kind at every size.
+    shapes = _with_shape_pairs(docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text")), "_text")
+    shapes = shapes.select("_doc", F.col("_pairs").cast("array<smallint>").alias("_pairs"))
+    flagged = shapes.join(keys.hint("merge"), F.col("_doc") == F.col("_key"), "left")
     # explode() would add a filter that computes the pairs twice more; empty texts give a null bucket
-    pairs = _with_shape_pairs(flagged, "_text").select("good", F.explode_outer("_pairs").alias("bucket")).where("bucket is not null")
+    pairs = flagged.select(F.col("_key").isNotNull().cast("long").alias("good"), F.explode_outer("_pairs").alias("bucket")).where("bucket is not null")
     counts = pairs.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("good").alias("target"))
     totals = counts.agg(F.sum("raw").alias("all_raw"), F.sum("target").alias("all_target"))  # one row
     listed = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
@@ -85,7 +87,8 @@ def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str =
 
     A document fails with under 50 words or with over half of its words in repeated three-word runs; others are kept
     if ``ratio`` is at least ``least_ratio``. A null or empty text has no words and fails. Rows are judged one by
-    one, so repeated rows and keys get equal verdicts. Columns named like a new one are replaced.
+    one, so repeated rows and keys get equal verdicts. Columns named like a new one are replaced. An empty table gives no
+    rows.
     """
     new = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio", "base_failed", "kept"]
     whole = F.coalesce(F.col(text), F.lit(""))

@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import texts_of
+from tessera.llm.common import few_rows, texts_of
 from tessera.session import cut_lineage
 
 STEP = 8
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 # Latin-1 bytes: lower-cases A-Z, keeps À to ÿ, and turns all else into spaces.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
 _BASE = 0x9E3779B97F4A7C15
@@ -43,7 +43,7 @@ def word_counts(docs: DataFrame, text: str = "text", min_letters: int = 5, min_c
             return pa.RecordBatch.from_arrays([pa.array([w.decode("latin-1") for w in words], pa.string()),
                                                pa.array([counts[w] for w in words], pa.int64())], names=["word", "n"])
 
-        for batch in batches:
+        for batch in few_rows(batches):
             for value in texts_of(batch, "text"):
                 counts.update(letter_runs(value))
             if len(counts) > CACHED_WORDS:
