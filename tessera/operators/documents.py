@@ -98,21 +98,6 @@ def records_from_keys(df: DataFrame, key: str, value: str, pattern: str = r"^\{(
     return parts.groupBy("tag").pivot("field").agg(F.first("value"))
 
 
-def fulfil_orders(stock: DataFrame, orders: DataFrame, item: str, order_by: Sequence[str]) -> tuple[DataFrame,
-                                                                                                   DataFrame]:
-    """Accept one-unit orders per item in ``order_by`` order while stock lasts.
-
-    Returns (orders with ``accepted``, stock with ``sold`` and ``left``).
-    """
-    w = Window.partitionBy(item).orderBy(*order_by)
-    ranked = orders.withColumn("__n", F.row_number().over(w)).join(stock.select(item, "stock"), item, "left")
-    decided = ranked.withColumn("accepted", F.coalesce(F.col("__n") <= F.col("stock"), F.lit(False))).drop("__n",
-                                                                                                            "stock")
-    sold = decided.groupBy(item).agg(F.count_if("accepted").alias("sold"))
-    after = stock.join(sold, item, "left").fillna(0, ["sold"]).withColumn("left", F.col("stock") - F.col("sold"))
-    return decided, after
-
-
 # --- values from text -----------------------------------------------------------------
 
 def number_from_text(c: str, pattern: str = r"[^0-9.\-]") -> Column:

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.stock import fulfil_orders
 from tessera.operators import documents as D
 from tessera.operators import features as X
 from tessera.operators import relational as R
@@ -117,7 +118,7 @@ def test_documents(spark):
     assert rec == {"a": ("1", "2"), "b": ("3", None)}
     stock = spark.createDataFrame([("p", 2)], "item string, stock int")
     orders = spark.createDataFrame([(1, "p"), (2, "p"), (3, "p")], "oid long, item string")
-    decided, left = D.fulfil_orders(stock, orders, "item", ["oid"])
+    decided, left = fulfil_orders(stock, orders, "item", ["oid"])
     assert sorted(r["oid"] for r in decided.where("accepted").collect()) == [1, 2]
     assert left.first()["left"] == 0
 

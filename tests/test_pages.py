@@ -1,3 +1,4 @@
+import random
 import re
 from urllib.parse import urljoin
 
@@ -57,3 +58,56 @@ def test_only_href_attributes_and_valid_links_count(spark):
     html = '<a data-href="/no">x</a><a class="c" href="/yes">y</a><a href="http://[x">bad</a>'
     got = page_links(spark.createDataFrame([(1, "http://h/", html)], "page_id long, url string, html string")).collect()
     assert {r.link for r in got} == {"http://h/yes"}
+
+
+def test_only_real_elements_are_links(spark):
+    # made-up page for the test
+    page = """<!-- <a href="/comment">c</a> --><script>var a = '<a href="/script">s</a>';</script>
+        <a title="a > b" href="/title">1</a><a title='<a href="/inside">' href = '/single'>2</a><A
+        CLASS=x HREF=/bare>3</A><a href="/first" href="/second">4</a><abbr href="/abbr">no</abbr><a>none</a><a href="">page</a>
+        <a disabled href="/flag">5</a><a/href="/slash">6</a><a title="unclosed href="/x">7</a><!-- open <a href="/end">"""
+    rows = spark.createDataFrame([(1, "http://h/p", page), (2, "http://h/", None)], "page_id long, url string, html string")
+    got = {r.link for r in html.page_links(rows).collect()}
+    assert got == {f"http://h/{name}" for name in ("title", "single", "first", "p", "flag", "slash")}
+
+
+def test_spanning_cells_fill_the_grid(spark):
+    # made-up pages for the test: random tables with spans and without end tags
+    rng, rows, expected = random.Random(8), [], set()
+    for page in range(40):
+        height, width, grid = rng.randint(1, 9), rng.randint(1, 7), {}
+        lines = []
+        for r in range(height):
+            line = "<TR>" if r % 2 else "<tr class=x>"
+            for c in range(width):
+                if (r, c) not in grid:
+                    free = next((k for k in range(c, width) if (r, k) in grid), width) - c
+                    down, right = rng.randint(1, height - r), rng.randint(1, free)
+                    name = f"{page}-{r}-{c}"
+                    grid |= {(r + i, c + j): name for i in range(down) for j in range(right)}
+                    line += f"<td rowspan='{down}' colspan={right}> {name}" + rng.choice(["", "</td>"])
+            lines.append(line)
+        rows.append((page, "<table>" + "\n".join(lines) + "</table>"))
+        expected |= {(page, 0, r, c, name) for (r, c), name in grid.items()}
+    got = [tuple(r) for r in html.table_cells(spark.createDataFrame(rows, "page_id long, html string")).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_odd_tables(spark):
+    # made-up page for the test
+    page = """<table><caption>no cell</caption><thead><tr><th rowspan=9>a<th>b&amp;c<tbody><tr><td>y<br>z<td><table><tr><td>in<td>ner</table>outer
+        <tr><td rowspan=0 colspan=0>all<td colspan=x>one<tr><td>two</table><!-- <table><tr><td>old</table> -->
+        <script>"<table><tr><td>script</table>"</script><table></table><table><td>no row</table>"""
+    rows = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<p>text</p>")], "page_id long, html string")
+    got = {(r.table_no, r.row_no, r.column_no): r.text for r in html.table_cells(rows).collect()}
+    assert got == {(0, 0, 0): "a", (0, 0, 1): "b&c", (0, 1, 0): "y z", (0, 1, 1): "outer", (0, 2, 0): "all", (0, 2, 1): "one",
+                   (0, 3, 0): "all", (0, 3, 1): "two", (1, 0, 0): "in", (1, 0, 1): "ner", (3, 0, 0): "no row"}
+
+
+def test_stored_tables_have_no_gaps(spark, base):
+    got = pages.page_html_tables(spark, base).toPandas()
+    assert len(got) and not got.duplicated(["page_id", "table_no", "row_no", "column_no"]).any()
+    width = got.groupby(["page_id", "table_no", "row_no"]).column_no.agg(["size", "max"])
+    assert (width["size"] == width["max"] + 1).all()
+    # a table without nested ones has rows of equal width
+    assert (width.groupby(["page_id", "table_no"])["size"].nunique() == 1).mean() > 0.9
