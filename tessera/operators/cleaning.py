@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -158,3 +159,35 @@ def consistency_audit(df: DataFrame, declared: Column, derived: Column) -> DataF
     ok = F.coalesce(declared == derived, F.lit(False))
     return df.agg(F.count(F.lit(1)).alias("total"), F.count_if(ok).alias("matching")).withColumn(
         "mismatching", F.col("total") - F.col("matching"))
+
+
+def missing_overlaps(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """For each pair of columns, the rows that miss both, at least one and exactly one of them, from one pass."""
+    pairs = list(combinations(cols, 2))
+    totals = df.agg(*[total for i, (a, b) in enumerate(pairs) for total in (
+        F.count_if(F.col(a).isNull() & F.col(b).isNull()).alias(f"both{i}"), F.count_if(F.col(a).isNull() | F.col(b).isNull()).alias(f"either{i}"))])
+    rows = [F.struct(F.lit(a).alias("first_column"), F.lit(b).alias("second_column"), F.col(f"both{i}").alias("both"),
+                     F.col(f"either{i}").alias("either"), (F.col(f"either{i}") - F.col(f"both{i}")).alias("exactly_one"))
+            for i, (a, b) in enumerate(pairs)]
+    return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def fill_from_alike(df: DataFrame, cols: Sequence[str], levels: Mapping[str, Sequence[str]], own: Column, name: str = "level") -> DataFrame:
+    """Fills rows with the mean of rows that are alike, at the first of several levels that has any.
+
+    ``own`` says which rows have values of their own; only these serve to fill others. ``levels`` maps a level's name to the
+    columns that rows must share (missing values match nothing). Column ``name`` tells the level, ``own`` or ``none``. Only
+    the rows to fill are joined, and the means of all levels come from one pass.
+    """
+    kept = df.where(own).withColumn(name, F.lit("own"))
+    rows = df.where(~F.coalesce(own, F.lit(False))).drop(*cols)
+    keys = list(dict.fromkeys(c for shared in levels.values() for c in shared))
+    sums = df.where(own).groupBy(*keys).agg(F.count("*").alias("__n"), *[F.sum(c).alias(f"__{c}") for c in cols])
+    for level, shared in levels.items():
+        totals = sums.groupBy(*shared).agg(F.sum("__n").alias("__n"), *[F.sum(f"__{c}").alias(f"__{c}") for c in cols])
+        means = totals.na.drop(subset=list(shared)).select(*shared, F.struct(*[(F.col(f"__{c}") / F.col("__n")).alias(c) for c in cols]).alias(f"__{level}"))
+        rows = rows.join(means, list(shared), "left")
+    found = F.coalesce(*[F.col(f"__{level}") for level in levels])
+    label = F.coalesce(*[F.when(F.col(f"__{level}").isNotNull(), level) for level in levels], F.lit("none"))
+    rows = rows.withColumns({c: found[c] for c in cols} | {name: label}).drop(*[f"__{level}" for level in levels])
+    return kept.unionByName(rows)

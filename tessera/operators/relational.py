@@ -334,3 +334,14 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def compare_sets(a: DataFrame, b: DataFrame, op: str) -> DataFrame:
     return {"union": lambda: a.union(b).distinct(), "intersection": lambda: a.intersect(b),
             "difference": lambda: a.subtract(b)}[op]()
+
+
+def set_membership(a: DataFrame, b: DataFrame, names: Sequence[str] = ("first", "second", "both"), name: str = "found_in") -> DataFrame:
+    """Every distinct row of two tables, and whether only the first has it, only the second, or both.
+
+    One aggregate gives what INTERSECT and two EXCEPTs would; rows with missing values are compared as those do.
+    """
+    rows = a.withColumn("__side", F.lit(0)).unionByName(b.withColumn("__side", F.lit(1)))
+    low, high = F.min("__side"), F.max("__side")
+    found = F.when(low < high, names[2]).when(low == 0, names[0]).otherwise(names[1])
+    return rows.groupBy(*a.columns).agg(found.alias(name))

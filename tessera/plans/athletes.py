@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tessera.operators.aggregate import box_stats, pearson_pairs, ties_for_max
-from tessera.operators.cleaning import distinct_rows
+from tessera.operators.cleaning import distinct_rows, impute, missing_by_row, missing_overlaps
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -175,6 +175,40 @@ def sport_medal_flow_edges(spark: SparkSession, base: str) -> DataFrame:
             .select("source", "target", "weight", "source_id", "target_id"))
 
 
+def fill_missing(spark: SparkSession, base: str) -> DataFrame:
+    """Entries with missing ages, heights and weights set to the column's mean, and how many were missing."""
+    columns = ["age", "height", "weight"]
+    rows = read_table(spark, base, "athletes").select("athlete_id", "games", "event", *columns)
+    return impute(missing_by_row(rows, columns), columns).select(
+        "athlete_id", "games", "event", *columns, F.col("missing").cast("int").alias("filled"))
+
+
+def missing_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Whether age, height and weight are missing in the same entries."""
+    return missing_overlaps(read_table(spark, base, "athletes"), ["age", "height", "weight"])
+
+
+def overview(spark: SparkSession, base: str) -> DataFrame:
+    """One row of totals and record holders.
+
+    Entries are added up for each athlete first, so only few kinds of values are left to tell apart.
+    """
+    rows = athletes(spark, base)
+    each = rows.groupBy("athlete_id").agg(
+        F.count("*").alias("n"), F.count("medal").alias("medals"), F.bool_or(F.col("sex") == "F").alias("f"), F.bool_or(F.col("sex") == "M").alias("m"))
+    first = F.struct(-F.col("n"), "athlete_id")  # ties go to the smallest id
+    people = each.agg(
+        F.sum("n").alias("entries"), F.count("athlete_id").alias("athletes"), F.count_if(F.col("f")).alias("women"),
+        F.count_if(F.col("m")).alias("men"), F.count_if(F.col("medals") > 0).alias("medallists"), F.min_by("athlete_id", first).alias("most_entries_id"),
+        F.min_by("athlete_id", F.when(F.col("medals") > 0, F.struct(-F.col("medals"), "athlete_id"))).alias("most_medals_id"))
+    kinds = rows.agg(
+        F.count_distinct("noc").alias("nocs"), F.count_distinct("sport").alias("sports"), F.count_distinct("event").alias("events"),
+        F.count_distinct("city").alias("cities"), F.min(F.struct("year", "city"))["city"].alias("first_city"))
+    return people.crossJoin(kinds).select(
+        F.coalesce("entries", F.lit(0)).alias("entries"), "nocs", "sports", "events", "cities", "athletes", "women", "men", "medallists",
+        "first_city", "most_entries_id", "most_medals_id")
+
+
 # --- the same results in SQL, run by the tests in DuckDB -----------------------
 
 _A = "WITH a AS (SELECT DISTINCT * FROM athletes) "
@@ -234,3 +268,20 @@ n AS (SELECT name, (dense_rank() OVER (ORDER BY name) - 1)::INT AS id
       FROM (SELECT source AS name FROM e UNION SELECT target FROM e))
 SELECT source, target, weight, s.id AS source_id, t.id AS target_id
 FROM e JOIN n s ON s.name = e.source JOIN n t ON t.name = e.target"""
+ATHLETES_FILL_MISSING_SQL = """
+SELECT athlete_id, games, event, coalesce(age, avg(age) OVER ()) AS age, coalesce(height, avg(height) OVER ()) AS height,
+       coalesce(weight, avg(weight) OVER ()) AS weight, (age IS NULL)::INT + (height IS NULL)::INT + (weight IS NULL)::INT AS filled
+FROM athletes"""
+ATHLETES_MISSING_OVERLAP_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS first_column, '{b}' AS second_column, count(*) FILTER ({a} IS NULL AND {b} IS NULL) AS both, "
+    f"count(*) FILTER ({a} IS NULL OR {b} IS NULL) AS either, count(*) FILTER (({a} IS NULL) <> ({b} IS NULL)) AS exactly_one FROM athletes"
+    for a, b in (("age", "height"), ("age", "weight"), ("height", "weight")))
+ATHLETES_OVERVIEW_SQL = """
+WITH a AS (SELECT DISTINCT * FROM athletes), n AS (SELECT athlete_id, count(*) AS n, count(medal) AS medals FROM a GROUP BY 1)
+SELECT count(*) AS entries, count(DISTINCT noc) AS nocs, count(DISTINCT sport) AS sports, count(DISTINCT event) AS events,
+       count(DISTINCT city) AS cities, count(DISTINCT athlete_id) AS athletes, count(DISTINCT athlete_id) FILTER (sex = 'F') AS women,
+       count(DISTINCT athlete_id) FILTER (sex = 'M') AS men, count(DISTINCT athlete_id) FILTER (medal IS NOT NULL) AS medallists,
+       (SELECT city FROM a ORDER BY year, city LIMIT 1) AS first_city,
+       (SELECT athlete_id FROM n ORDER BY n DESC, athlete_id LIMIT 1) AS most_entries_id,
+       (SELECT athlete_id FROM n WHERE medals > 0 ORDER BY medals DESC, athlete_id LIMIT 1) AS most_medals_id
+FROM a"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.cleaning import permute_column
+from tessera.operators.relational import attach_child_counts, semi_join
 from tessera.sources.tables import read_table
 
 
@@ -22,7 +23,39 @@ def employee_name_permute(spark: SparkSession, base: str, seed: int = 42) -> Dat
     return permute_column(read_table(spark, base, "employees"), "family_name", "employee_id", seed)
 
 
+def parts_ordered_by_nation(spark: SparkSession, base: str, nation: str = "NATION_7") -> DataFrame:
+    """How often and in what quantities customers of one nation ordered each part.
+
+    Keys of the nation's customers and orders filter the next larger table in turn.
+    """
+    home = read_table(spark, base, "nation").where(F.col("n_name") == nation).select(F.col("n_nationkey").alias("c_nationkey"))
+    buyers = semi_join(read_table(spark, base, "customer"), home, ["c_nationkey"]).select(F.col("c_custkey").alias("o_custkey"))
+    orders = semi_join(read_table(spark, base, "orders"), buyers, ["o_custkey"]).select(F.col("o_orderkey").alias("l_orderkey"))
+    lines = read_table(spark, base, "lineitem").where("l_partkey is not null").select("l_orderkey", "l_partkey", "l_quantity")
+    return semi_join(lines, orders, ["l_orderkey"]).groupBy("l_partkey").agg(
+        F.count("*").alias("order_lines"), F.max("l_quantity").alias("max_quantity"), F.avg("l_quantity").alias("mean_quantity"))
+
+
+def customer_event_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer with the number of their events of each type; no event of a type gives no number."""
+    names = {"click": "clicks", "error": "errors", "purchase": "purchases", "signup": "signups", "view": "views"}
+    events = read_table(spark, base, "events").select(F.col("user_id").alias("c_custkey"), "event_type")
+    customers = read_table(spark, base, "customer").select("c_custkey", "c_name")
+    return attach_child_counts(customers, events, "c_custkey", "event_type", list(names)).withColumnsRenamed(names)
+
+
 CUSTOMER_RFM_SQL = """
 SELECT o_custkey, count(*) AS purchases, sum(o_totalprice) AS spend,
        (DATE '2001-08-02' - max(o_orderdate)::DATE)::INT AS recency_days
 FROM orders GROUP BY o_custkey"""
+PARTS_ORDERED_BY_NATION_SQL = """
+SELECT l_partkey, count(*) AS order_lines, max(l_quantity) AS max_quantity, avg(l_quantity) AS mean_quantity FROM lineitem
+WHERE l_partkey IS NOT NULL AND l_orderkey IN (SELECT o_orderkey FROM orders WHERE o_custkey IN (
+  SELECT c_custkey FROM customer WHERE c_nationkey IN (SELECT n_nationkey FROM nation WHERE n_name = 'NATION_7')))
+GROUP BY l_partkey"""
+CUSTOMER_EVENT_COUNTS_SQL = """
+WITH e AS (SELECT user_id, event_type, count(*) AS n FROM events GROUP BY ALL)
+SELECT c_custkey, c_name, max(n) FILTER (event_type = 'click') AS clicks, max(n) FILTER (event_type = 'error') AS errors,
+       max(n) FILTER (event_type = 'purchase') AS purchases, max(n) FILTER (event_type = 'signup') AS signups,
+       max(n) FILTER (event_type = 'view') AS views
+FROM customer LEFT JOIN e ON c_custkey = user_id GROUP BY c_custkey, c_name"""

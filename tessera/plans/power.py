@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import full_weekday_name, week_ending_sunday
 from tessera.operators.aggregate import equal_width_histogram, gaussian_kde_on_grid, pearson_pairs
+from tessera.operators.relational import wide_to_long
 from tessera.sources.tables import read_table
 
 MEASURES = ("consumption", "wind", "solar")
@@ -62,6 +63,12 @@ def time_slice(spark: SparkSession, base: str, start: str = "2012-02", end: str
     return power(spark, base).where((F.col("day") >= lo) & (F.col("day") <= hi))
 
 
+def measures_long(spark: SparkSession, base: str) -> DataFrame:
+    """One row for each measured value instead of one column for each measure."""
+    measures = ["consumption", "wind", "solar", "wind_solar"]
+    return wide_to_long(power(spark, base), ["area", "day"], measures, "measure")
+
+
 def correlation(spark: SparkSession, base: str) -> DataFrame:
     return pearson_pairs(power(spark, base), list(MEASURES))
 
@@ -265,3 +272,6 @@ c AS (SELECT *, (sbb * say - sab * sby) / (saa * sbb - sab * sab) AS bw,
 SELECT n AS rows, my - bw * ma - bs * mb AS intercept, bw AS b_wind, bs AS b_solar,
        1 - (syy - 2 * (bw * say + bs * sby) + bw * bw * saa + 2 * bw * bs * sab + bs * bs * sbb) / syy AS r2
 FROM c"""
+POWER_MEASURES_LONG_SQL = """
+UNPIVOT (SELECT area, day, consumption, wind, solar, wind_solar FROM power_daily)
+ON consumption, wind, solar, wind_solar INTO NAME measure VALUE value"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators.aggregate import ties_for_max
 from tessera.operators.cleaning import null_profile
 from tessera.session import scratch_path
+from tessera.sources.files import read_delimited, write_delimited
 from tessera.sources.tables import read_table
 
 FILL_UNKNOWN = ("director", "cast", "country", "rating", "duration")
@@ -130,6 +131,21 @@ def added_per_month(spark: SparkSession, base: str) -> DataFrame:
         "type", "month_end", F.coalesce("added", F.lit(0)).cast("long").alias("added"))
 
 
+def search(spark: SparkSession, base: str, term: str = "art") -> DataFrame:
+    """Titles that hold ``term`` in their title, director, cast or description, in any case, and where it was found."""
+    fields = ("title", "director", "cast", "description")
+    hit = {f"in_{c}": F.coalesce(F.lower(c).contains(term.lower()), F.lit(False)) for c in fields}
+    found = titles(spark, base).select("show_id", "title", *[column.alias(name) for name, column in hit.items()])
+    return found.where(" or ".join(hit))
+
+
+def csv_round_trip(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Exports the catalogue as CSV files with a header line, and returns what reading them gives."""
+    rows, out_dir = titles(spark, base), out_dir or scratch_path(spark, "titles-csv")
+    write_delimited(rows, out_dir)
+    return read_delimited(spark, out_dir, ", ".join(f"`{c}` string" for c in rows.columns), line_breaks=True)
+
+
 # --- the same results in SQL, run by the tests in DuckDB -----------------------
 
 _ADDED = ("try_strptime(trim(coalesce(date_added, 'January 1, ' || release_year)), '%B %-d, %Y')::DATE")
@@ -193,3 +209,10 @@ m AS (SELECT last_day(CAST(unnest(generate_series(date_trunc('month', min(month_
 t AS (SELECT DISTINCT type FROM c)
 SELECT t.type, m.month_end, coalesce(c.added, 0)::BIGINT AS added
 FROM t CROSS JOIN m LEFT JOIN c ON c.type = t.type AND c.month_end = m.month_end"""
+TITLES_SEARCH_SQL = """
+SELECT * FROM (SELECT show_id, title, coalesce(contains(lower(title), 'art'), false) AS in_title,
+                      coalesce(contains(lower(director), 'art'), false) AS in_director,
+                      coalesce(contains(lower("cast"), 'art'), false) AS in_cast,
+                      coalesce(contains(lower(description), 'art'), false) AS in_description FROM titles)
+WHERE in_title OR in_director OR in_cast OR in_description"""
+TITLES_CSV_ROUND_TRIP_SQL = "SELECT * FROM titles"

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import uniform
 from tessera.functions.text import clean_post, fold_accents_letters_only, space_tokens
+from tessera.operators.positions import global_positions
+from tessera.operators.relational import set_membership
 from tessera.session import scratch_path
+from tessera.sources.files import read_sparse_vectors, write_sparse_vectors
 from tessera.sources.tables import read_table
 
 # Word list of the hand-written offensive-language rule.
@@ -267,6 +270,31 @@ def stem_tokens(posts: DataFrame, stems: DataFrame, key: str = "row_id", text: s
     return out.select(key, stems_col.alias("stems"), F.array_join(stems_col, " ").alias("stemmed"))
 
 
+def vocabulary_by_class(spark: SparkSession, base: str) -> DataFrame:
+    """Each word of the training posts, and whether offensive posts, neutral ones or both hold it."""
+    rows = training_set(spark, base)
+    offensive, neutral = (rows.where(F.col("label") == label).select(F.explode(F.split("text", " ")).alias("word")) for label in (1, 0))
+    return set_membership(offensive, neutral, ("offensive", "neutral", "both"))
+
+
+def vector_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the training posts as sparse term-count vectors in text form, and returns what reading them gives.
+
+    The terms and their numbers, from 1 in ascending order, are written beside them.
+    """
+    out_dir = out_dir or scratch_path(spark, "tweet-vectors")
+    posts = training_set(spark, base).withColumn("post", F.monotonically_increasing_id())
+    words = posts.select("post", "label", F.explode(F.split("text", " ")).alias("term"))
+    counts = words.groupBy("post", "label", "term").agg(F.count("*").alias("n"))
+    terms = global_positions(counts.select("term").distinct(), [F.col("term")], "number")
+    terms.select("term", (F.col("number") + 1).cast("int").alias("number")).write.mode("overwrite").parquet(f"{out_dir}/terms")
+    numbered = counts.join(spark.read.parquet(f"{out_dir}/terms"), "term")
+    vectors = numbered.groupBy("post", "label").agg(F.array_sort(F.collect_list(F.struct("number", "n"))).alias("v"))
+    write_sparse_vectors(vectors.select("label", F.col("v.number").alias("i"), F.col("v.n").alias("n")), f"{out_dir}/vectors", "label", "i", "n")
+    return read_sparse_vectors(spark, f"{out_dir}/vectors").select(
+        F.col("label").cast("int").alias("label"), F.col("indices").alias("terms"), F.col("values").alias("counts"))
+
+
 # --- the same results in SQL, run by the tests in DuckDB -----------------------
 
 _CLEAN = r"""trim(regexp_replace(lower(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
@@ -334,3 +362,12 @@ m AS (SELECT count(*)::DOUBLE AS rows, (SELECT dw FROM v)::DOUBLE AS distinct_wo
              count_if(n BETWEEN 31 AND 35)::DOUBLE AS bin_31_35, count_if(n >= 36)::DOUBLE AS bin_36_plus,
              (SELECT ef FROM e)::DOUBLE AS empty_fields FROM n)
 SELECT metric, value FROM (UNPIVOT m ON COLUMNS(*) INTO NAME metric VALUE value)"""
+TWEET_VOCABULARY_BY_CLASS_SQL = f"WITH ts AS ({TWEET_TRAINING_SET_SQL}), " + """
+w AS (SELECT DISTINCT label, unnest(string_split(text, ' ')) AS word FROM ts)
+SELECT word, CASE WHEN count(*) = 2 THEN 'both' WHEN min(label) = 1 THEN 'offensive' ELSE 'neutral' END AS found_in
+FROM w GROUP BY word"""
+TWEET_VECTOR_EXPORT_SQL = f"WITH ts AS (SELECT row_number() OVER () AS post, label, text FROM ({TWEET_TRAINING_SET_SQL})), " + """
+w AS (SELECT post, label, unnest(string_split(text, ' ')) AS word FROM ts),
+t AS (SELECT word, row_number() OVER (ORDER BY word) AS number FROM (SELECT DISTINCT word FROM w)),
+c AS (SELECT post, label, number, count(*) AS n FROM w JOIN t USING (word) GROUP BY ALL)
+SELECT label, list(number::INT ORDER BY number) AS terms, list(n::DOUBLE ORDER BY number) AS counts FROM c GROUP BY post, label"""

@@ -17,10 +17,22 @@ def file_inventory(spark: SparkSession, path: str, block_size: int = 128 * 1024
                         F.ceil(F.col("length") / F.lit(block_size)).cast("long").alias("blocks"))
 
 
+# Text that Spark's CSV reader takes for a missing value, besides a field without anything. With the usual empty text it
+# would also take quoted empty texts for missing ones, so this is one that no table holds.
+NO_VALUE = "\x00no value\x00"
+
+
 def read_delimited(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",",
-                   header: bool = True, quote: str = '"', escape: str = '"') -> DataFrame:
-    """CSV, TSV or other delimited files with doubled-quote escaping; a declared schema avoids inference."""
+                   header: bool = True, quote: str = '"', escape: str = '"', line_breaks: bool = False) -> DataFrame:
+    """CSV, TSV or other delimited files with doubled-quote escaping; a declared schema avoids inference.
+
+    With ``line_breaks``, quoted fields may hold some; each file is then read by one task. A field without anything is
+    missing, and a quoted one without anything is an empty text.
+    """
     reader = spark.read.option("sep", sep).option("header", header).option("quote", quote).option("escape", escape)
+    reader = reader.option("nullValue", NO_VALUE)
+    if line_breaks:
+        reader = reader.option("multiLine", True).option("lineSep", "\n")
     if schema:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -39,8 +51,34 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None, multili
     return reader.json(path)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+def write_delimited(df: DataFrame, path: str, sep: str = ",", rows_per_file: int = 500_000) -> None:
+    """Delimited text with a header line that keeps every value, for ``read_delimited`` with ``line_breaks`` and other tools.
+
+    Outer spaces, backslashes and line breaks stay; quotes are doubled; an empty text is quoted and a missing value isn't.
+    Files hold a bounded number of rows, as a file with line breaks in its fields can't be split among readers. A
+    table needs two columns or more: one missing value alone would be an empty line, which readers skip.
+    """
+    (df.write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("maxRecordsPerFile", rows_per_file).csv(path))
+
+
+def write_sparse_vectors(df: DataFrame, path: str, label: str, indices: str, values: str) -> None:
+    """Lines ``label index:value index:value ...``, the text form of sparse vectors that ``read_libsvm`` takes too.
+
+    ``indices`` are ascending and start at 1.
+    """
+    terms = F.zip_with(indices, values, lambda i, v: F.concat_ws(":", i.cast("string"), v.cast("string")))
+    df.select(F.concat_ws(" ", F.col(label).cast("string"), terms).alias("value")).write.mode("overwrite").text(path)
+
+
+def read_sparse_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """``label``, ``indices`` and ``values`` of each line that ``write_sparse_vectors`` or another tool wrote."""
+    parts = F.split(F.trim("value"), " +")
+    pairs = F.transform(F.slice(parts, 2, F.size(parts)), lambda p: F.split(p, ":"))
+    return spark.read.text(path).where("trim(value) <> ''").select(
+        parts[0].cast("double").alias("label"), F.transform(pairs, lambda p: p[0].cast("int")).alias("indices"),
+        F.transform(pairs, lambda p: p[1].cast("double")).alias("values"))
 
 
 def write_key_values(df: DataFrame, path: str, key: str, value: str, sep: str = "\t") -> None:

@@ -17,6 +17,9 @@ CASES = [
     (ath.first_games, ath.ATHLETE_FIRST_GAMES_SQL),
     (ath.body_correlation, ath.ATHLETE_BODY_CORRELATION_SQL),
     (ath.sport_medal_flow_edges, ath.SPORT_MEDAL_FLOW_EDGES_SQL),
+    (ath.fill_missing, ath.ATHLETES_FILL_MISSING_SQL),
+    (ath.missing_overlap, ath.ATHLETES_MISSING_OVERLAP_SQL),
+    (ath.overview, ath.ATHLETES_OVERVIEW_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ CASES = [
     (pw.consumption_histogram, pw.POWER_CONSUMPTION_HISTOGRAM_SQL),
     (pw.loss_surface, pw.POWER_LOSS_SURFACE_SQL),
     (pw.linear_fit, pw.POWER_LINEAR_FIT_SQL),
+    (pw.measures_long, pw.POWER_MEASURES_LONG_SQL),
 ]
 
 

@@ -66,3 +66,14 @@ def test_cleaning_operators(spark):
     assert C.field_count_audit(lines).first() == (2, 3)
     audit = C.consistency_audit(df, F.col("id"), F.lit(2)).first()
     assert (audit["total"], audit["matching"], audit["mismatching"]) == (4, 1, 3)
+
+
+def test_delimited_text_keeps_every_value(spark):
+    from tessera.session import scratch_path
+
+    odd = ["", None, " ", " x ", "a,b", '"', '""', 'a "b" c', "\\", 'x\\', '\\"', "a\nb", "a\r\nb", "\n", "\r", "#x", "é\t", "NULL", "'", ",", '",\n"']
+    rows = [(i, a, b) for i, (a, b) in enumerate((a, b) for a in odd for b in odd)]
+    folder = scratch_path(spark, "csv")
+    S.write_delimited(spark.createDataFrame(rows, "id int, a string, b string"), folder, rows_per_file=50)
+    back = S.read_delimited(spark, folder, "id int, a string, b string", line_breaks=True)
+    assert sorted(tuple(r) for r in back.collect()) == rows

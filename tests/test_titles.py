@@ -16,6 +16,8 @@ CASES = [
     (t.balanced_directors, t.TITLES_BALANCED_DIRECTORS_SQL),
     (t.genre_counts, t.TITLES_GENRE_COUNTS_SQL),
     (t.added_per_month, t.TITLES_ADDED_PER_MONTH_SQL),
+    (t.search, t.TITLES_SEARCH_SQL),
+    (t.csv_round_trip, t.TITLES_CSV_ROUND_TRIP_SQL),
 ]
 
 

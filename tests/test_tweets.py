@@ -14,6 +14,8 @@ CASES = [
     (tw.tf_idf, tw.TWEET_TF_IDF_SQL),
     (tw.word_odds_classify, tw.TWEET_WORD_ODDS_CLASSIFY_SQL),
     (tw.corpus_profile, tw.TWEET_CORPUS_PROFILE_SQL),
+    (tw.vocabulary_by_class, tw.TWEET_VOCABULARY_BY_CLASS_SQL),
+    (tw.vector_export, tw.TWEET_VECTOR_EXPORT_SQL),
 ]
 
 
@@ -73,3 +75,14 @@ def test_stem_tokens_keeps_order_and_repeats(spark):
     stems = spark.createDataFrame([("running", "run"), ("dogs", "dog")], "word string, stem string")
     got = {r["row_id"]: r["stemmed"] for r in tw.stem_tokens(posts, stems).collect()}
     assert got == {1: "run dog run fast", 2: ""}
+
+
+def test_exported_vectors_suit_the_libsvm_source(spark, base):
+    from tessera.session import scratch_path
+    from tessera.sources.files import read_libsvm
+
+    folder = scratch_path(spark, "vectors")
+    got = [(r.label, tuple(i - 1 for i in r.terms), tuple(r.counts)) for r in tw.vector_export(spark, base, folder).collect()]
+    terms = spark.read.parquet(f"{folder}/terms").count()
+    read = [(r.label, tuple(r.features.indices.tolist()), tuple(r.features.values)) for r in read_libsvm(spark, f"{folder}/vectors", terms).collect()]
+    assert sorted(got) == sorted(read) and max(i for _, own, _ in got for i in own) == terms - 1
