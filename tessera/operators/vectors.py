@@ -107,37 +107,62 @@ def nearest_centre(v: Column, centres: np.ndarray) -> Column:
     return F.array_min(F.array(*cands))
 
 
-def lloyd(df: DataFrame, col: str, centres: np.ndarray, max_steps: int | None = None):
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of each vector's nearest centre (of equally near ones the first), and its squared distance."""
+    distances = np.stack([((vectors - c) ** 2).sum(1) for c in centres], 1)
+    found = distances.argmin(1)
+    return found, distances[np.arange(len(vectors)), found]
+
+
+def nearest_centres(col: str | Column, centres: np.ndarray) -> Column:
+    """Struct of the nearest centre's number (``cluster``) and the ``distance`` to it."""
+    @F.pandas_udf("cluster int, distance double")
+    def find(vectors: pd.Series) -> pd.DataFrame:
+        found, distances = _nearest(np.array(vectors.tolist(), float).reshape(len(vectors), -1), centres)
+        return pd.DataFrame({"cluster": found.astype(np.int32), "distance": np.sqrt(distances)})
+
+    return find(as_doubles(col))
+
+
+def lloyd(df: DataFrame, col: str, centres: np.ndarray, max_steps: int | None = None, reseed: bool = False):
     """Assign-and-average steps until a step changes no assignment, or for ``max_steps`` if given.
 
-    Each step is one distributed pass computing, for every vector, its nearest
-    centre under the previous and the current centres (to count changes) and
-    the per-cluster sums for the new means. A centre without members stays put.
-    Returns (centres, steps, member counts).
+    Each step is one distributed pass. Tasks find every vector's nearest centre under the previous and the current centres
+    (to count changes) and pass on sums for each cluster. A centre without members stays put; with ``reseed`` it moves to
+    a vector that is far from its own centre. Returns (centres, steps, member counts).
     """
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer
 
     data = df.select(as_doubles(col).alias("__v")).cache()
-    prev = None
-    centres = np.array(centres, dtype=float)
+    centres, prev = np.array(centres, dtype=float), None
     steps, counts = 0, np.zeros(len(centres), dtype=int)
-    for step in itertools.count(1) if max_steps is None else range(1, max_steps + 1):
-        steps = step
-        cur = nearest_centre(F.col("__v"), centres)["cluster"]
-        changed = F.lit(1) if prev is None else (nearest_centre(F.col("__v"), prev)["cluster"] != cur).cast("int")
-        agg = (data.select(cur.alias("k"), changed.alias("ch"), array_to_vector("__v").alias("x"))
-               .groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.sum("ch").alias("ch"),
-                                 Summarizer.mean(F.col("x")).alias("m"))).collect()
-        new = centres.copy()
-        counts = np.zeros(len(centres), dtype=int)
-        changes = 0
-        for r in agg:
-            new[r["k"]] = r["m"].toArray()
-            counts[r["k"]] = r["n"]
-            changes += r["ch"]
+
+    def sums(batches, centres, prev):
+        for batch in batches:
+            vectors = np.array(batch["__v"].tolist(), float)
+            if len(vectors):
+                own, distances = _nearest(vectors, centres)
+                changed = np.ones(len(own), bool) if prev is None else _nearest(vectors, prev)[0] != own
+                rows = [(k, len(at), int(changed[at].sum()), vectors[at].sum(0), distances[at].max(), vectors[at[distances[at].argmax()]])
+                        for k in np.unique(own) for at in [np.flatnonzero(own == k)]]
+                yield pd.DataFrame(rows, columns=["k", "n", "changed", "total", "far", "farthest"])
+
+    for steps in itertools.count(1) if max_steps is None else range(1, max_steps + 1):
+        found = data.mapInPandas(lambda batches, c=centres, p=prev: sums(batches, c, p),
+                                 "k int, n long, changed long, total array<double>, far double, farthest array<double>")
+        rows = found.groupBy("k").agg(
+            F.sum("n").alias("n"), F.sum("changed").alias("changed"), Summarizer.sum(array_to_vector("total")).alias("total"),
+            F.max(F.struct("far", "farthest")).alias("f")).collect()  # one row for each centre
+        new, counts = centres.copy(), np.zeros(len(centres), dtype=int)
+        for r in rows:
+            new[r["k"]], counts[r["k"]] = r["total"].toArray() / r["n"], r["n"]
+        far = sorted((r["f"] for r in rows if r["f"]["far"] > 0), reverse=True) if reseed else []
+        moved = 0
+        for k, seed in zip(np.flatnonzero(counts == 0), far):
+            new[k], moved = seed["farthest"], moved + 1
         prev, centres = centres, new
-        if step > 1 and changes == 0:
+        if steps > 1 and not moved and sum(r["changed"] for r in rows) == 0:
             break
     data.unpersist()
     return centres, steps, counts

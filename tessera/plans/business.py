@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.cleaning import permute_column
 from tessera.operators.relational import attach_child_counts, semi_join
+from tessera.operators.vectors import lloyd, nearest_centres
+from tessera.session import cut_lineage, scratch_path, with_report
 from tessera.sources.tables import read_table
 
 
 def customer_rfm(spark: SparkSession, base: str, as_of: str = "2001-08-02") -> DataFrame:
     """Purchases, total spend and days since the latest order per ordering customer."""
-    o = read_table(spark, base, "orders")
-    return o.groupBy("o_custkey").agg(
+    return rfm(read_table(spark, base, "orders"), as_of)
+
+
+def rfm(orders: DataFrame, as_of: str) -> DataFrame:
+    return orders.groupBy("o_custkey").agg(
         F.count(F.lit(1)).alias("purchases"), F.sum("o_totalprice").alias("spend"),
         F.datediff(F.lit(as_of).cast("date"), F.max(F.to_date("o_orderdate"))).cast("int").alias("recency_days"))
 
@@ -44,6 +52,35 @@ def customer_event_counts(spark: SparkSession, base: str) -> DataFrame:
     return attach_child_counts(customers, events, "c_custkey", "event_type", list(names)).withColumnsRenamed(names)
 
 
+def customer_segments(spark: SparkSession, base: str, k: int = 3, as_of: str = "2001-08-02", tried: range = range(2, 7)) -> DataFrame:
+    """Groups customers by how often, how much and how recently they bought.
+
+    Numbers are standardised and clustered by k-means. Written as reports: each cluster's size and means, and the inertia
+    for several numbers of clusters.
+    """
+    numbers = ["purchases", "spend", "recency_days"]
+    orders = read_table(spark, base, "orders").where("o_custkey is not null and o_totalprice is not null and o_orderdate is not null")
+    rows = cut_lineage(rfm(orders, as_of))
+    about = rows.agg(*[f(c).alias(f"{name}_{c}") for c in numbers for name, f in (("mean", F.avg), ("dev", F.stddev_pop))]).first()
+    scaled = [(F.col(c) - about[f"mean_{c}"]) / about[f"dev_{c}"] if about[f"dev_{c}"] else F.lit(0.0) for c in numbers]
+    rows = rows.withColumn("point", F.array(*scaled))
+
+    start = lambda count: np.array([r["point"] for r in rows.orderBy(F.xxhash64("o_custkey"), "o_custkey").limit(count).collect()]).reshape(-1, 3)
+    fits = {count: lloyd(rows, "point", start(count), reseed=True)[0] for count in sorted({k, *tried})} if about["mean_spend"] is not None else {}
+    centres = fits.get(k, np.zeros((1, 3)))
+    names = read_table(spark, base, "customer").join(
+        read_table(spark, base, "nation"), F.col("c_nationkey") == F.col("n_nationkey")).select(F.col("c_custkey").alias("o_custkey"), F.col("n_name").alias("origin"))
+    found = rows.withColumn("near", nearest_centres("point", centres)).join(names, "o_custkey", "left").select(
+        "o_custkey", "origin", *numbers, "near.cluster", "near.distance")
+
+    folder = scratch_path(spark, "segments")
+    inertia = [rows.select(F.lit(count).alias("k"), nearest_centres("point", c)["distance"].alias("d")).groupBy("k").agg(F.sum(F.col("d") ** 2).alias("inertia"))
+               for count, c in fits.items()]
+    if inertia:
+        reduce(DataFrame.unionByName, inertia).write.parquet(f"{folder}/inertia")
+    return with_report(found, lambda rows: rows.groupBy("cluster").agg(F.count("*").alias("customers"), *[F.avg(c).alias(c) for c in numbers]), folder)
+
+
 CUSTOMER_RFM_SQL = """
 SELECT o_custkey, count(*) AS purchases, sum(o_totalprice) AS spend,
        (DATE '2001-08-02' - max(o_orderdate)::DATE)::INT AS recency_days

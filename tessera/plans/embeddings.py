@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import uniform
 from tessera.operators.vectors import (as_doubles, exact_neighbours, lloyd, mean_silhouette, moment_table,
-                                       nearest_centre, principal_components, project)
+                                       nearest_centre, nearest_centres, principal_components, project)
+from tessera.session import scratch_path, with_report
 from tessera.sources.tables import read_table
 
 DIM = 64
@@ -84,19 +85,22 @@ def kmeans_fit(df: DataFrame, k: int = 10, seed: int = 42, max_steps: int | None
     from pyspark.ml.clustering import KMeans
 
     start = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features").fit(with_features(df))
-    return lloyd(df, "embedding", np.array(start.clusterCenters()), max_steps)
+    return lloyd(df, "embedding", np.array(start.clusterCenters()), max_steps, reseed=True)
 
 
 def kmeans_embeddings(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Clusters of all vectors; the centres, their members and the inertia are written as a report."""
     e = embeddings(spark, base)
     centres, _, _ = kmeans_fit(e, k)
-    near = nearest_centre(as_doubles("embedding"), centres)
-    return e.select("vec_id", near["cluster"].cast("int").alias("cluster"), F.sqrt(near["d2"]).alias("distance"))
+    near = e.select("vec_id", nearest_centres("embedding", centres).alias("near")).select("vec_id", "near.*")
+    return with_report(near, lambda rows: cluster_report(rows, centres), scratch_path(spark, "clusters"))
 
 
-def kmeans_report(assigned: DataFrame) -> DataFrame:
-    """Inertia (sum of squared distances) of an assignment."""
-    return assigned.agg(F.sum(F.col("distance") * F.col("distance")).alias("inertia"))
+def cluster_report(assigned: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each cluster's centre, members and share of the inertia (the sum of squared distances)."""
+    named = assigned.sparkSession.createDataFrame([(i, c.tolist()) for i, c in enumerate(centres)], "cluster int, centre array<double>")
+    sums = assigned.groupBy("cluster").agg(F.count("*").alias("members"), F.sum(F.col("distance") ** 2).alias("inertia"))
+    return named.join(sums, "cluster", "left").fillna(0, ["members", "inertia"])
 
 
 def refine_centroids(spark: SparkSession, base: str, max_steps: int = 50) -> DataFrame:
@@ -122,7 +126,7 @@ def elbow_curve(spark: SparkSession, base: str, ks=range(2, 11), seed: int = 42)
     for k in ks:
         model = KMeans(k=k, seed=seed, featuresCol="features").fit(tf)
         centres = np.array(model.clusterCenters())
-        cost = test.agg(F.sum(nearest_centre(as_doubles("embedding"), centres)["d2"])).collect()[0][0]
+        cost = test.select(nearest_centres("embedding", centres)["distance"].alias("d")).agg(F.sum(F.col("d") ** 2)).first()[0]
         rows.append((int(k), float(model.summary.trainingCost), float(cost or 0.0)))
     tf.unpersist()
     return spark.createDataFrame(rows, "k int, inertia double, heldout_cost double")

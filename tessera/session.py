@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -49,6 +50,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
@@ -58,6 +65,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return path
 
 
+def with_report(rows: DataFrame, report: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Writes ``rows`` and a report on them to ``folder``, and returns the rows as stored.
+
+    The report reads what was written, so the job runs once, and only the columns that the report needs are read again.
+    """
+    rows.write.mode("overwrite").parquet(f"{folder}/rows")
+    stored = rows.sparkSession.read.parquet(f"{folder}/rows")
+    report(stored).write.mode("overwrite").parquet(f"{folder}/report")
+    return stored
+
+
 def cut_lineage(df):
     """Materialise ``df`` to the reliable checkpoint folder and return it.
 
