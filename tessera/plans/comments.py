@@ -17,7 +17,7 @@ from tessera.functions.dates import utc_date_from_seconds, utc_hour_from_seconds
 from tessera.functions.text import char_count, whitespace_words
 from tessera.operators.aggregate import exact_quantiles
 from tessera.operators.cleaning import one_per_key, perturb
-from tessera.session import scratch_path
+from tessera.session import scratch_path, with_report
 from tessera.sources.tables import read_table
 
 # The 62 symbols counted by the character job: lower case, upper case, digits.
@@ -91,14 +91,18 @@ def forum_activity_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def above_mean_flags(spark: SparkSession, base: str) -> DataFrame:
-    """Flags for replies and score strictly above their column means, with the per-row count of flags."""
+    """Flags for replies and score strictly above their column means, with the per-row count of flags.
+
+    How many flags each column has is written as a report.
+    """
     c = comments(spark, base)
     means = c.agg(F.avg("replies").alias("__mr"), F.avg("score").alias("__ms"))
     flagged = c.crossJoin(F.broadcast(means)).select(
         "id", (F.col("replies") > F.col("__mr")).alias("replies_above"),
         (F.col("score") > F.col("__ms")).alias("score_above"))
-    return flagged.withColumn("flags", (F.coalesce(F.col("replies_above").cast("int"), F.lit(0))
-                                        + F.coalesce(F.col("score_above").cast("int"), F.lit(0))).cast("int"))
+    flagged = flagged.withColumn("flags", (F.coalesce(F.col("replies_above").cast("int"), F.lit(0))
+                                           + F.coalesce(F.col("score_above").cast("int"), F.lit(0))).cast("int"))
+    return with_report(flagged, flag_totals, scratch_path(spark, "above-mean"))
 
 
 def flag_totals(flags: DataFrame) -> DataFrame:

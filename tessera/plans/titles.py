@@ -42,11 +42,12 @@ def clean_titles(df: DataFrame) -> DataFrame:
 
 
 def clean_catalogue(spark: SparkSession, base: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write the cleaned catalogue; return it as stored and its per-column missing counts."""
+    """Write the cleaned catalogue; return it as stored, and its missing values per column, which are written too."""
     out_dir = out_dir or scratch_path(spark, "titles-clean")
     clean_titles(titles(spark, base)).write.mode("overwrite").parquet(out_dir)
     stored = spark.read.parquet(out_dir)
-    return stored, null_profile(stored)
+    null_profile(stored).write.mode("overwrite").parquet(f"{out_dir}-missing")
+    return stored, spark.read.parquet(f"{out_dir}-missing")
 
 
 def titles_clean(spark: SparkSession, base: str) -> DataFrame:

@@ -112,8 +112,12 @@ def stream_exclude_and_count(spark: SparkSession, base: str) -> DataFrame:
 
 def sliding_word_lengths(spark: SparkSession, base: str, run_dir: str | None = None,
                          lateness: str | None = None) -> DataFrame:
-    """Words per length in 5-second windows sliding every 2 seconds of comment time."""
+    """Words per length in 5-second windows sliding every 2 seconds of comment time.
+
+    The running total of words is written as a report.
+    """
     run_dir = _run_dir(spark, run_dir, "sliding-word-lengths")
+    words_since_start(spark, base, f"{run_dir}/total").write.mode("overwrite").parquet(f"{run_dir}/words")
     s = _event_time(unique_comments(comment_stream(spark, base)), lateness)
     words = s.select("ts", F.explode(whitespace_words("tweet")).alias("w"))
     counts = (words.groupBy(F.window("ts", "5 seconds", "2 seconds").alias("win"),

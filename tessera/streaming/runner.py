@@ -25,9 +25,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 
 def _finish(writer: DataStreamWriter, checkpoint: str, trigger: dict | None):
+    """Runs the query over all input that is there, whatever its trigger; started again, it goes on from its checkpoint."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     query = writer.start()
+    if trigger and not trigger.keys() & {"availableNow", "once"}:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()  # a timed trigger would wait for more input for ever
     query.awaitTermination()
     if query.exception():
         raise query.exception()

@@ -147,3 +147,17 @@ def test_messages_round_trip(spark, base):
     got = sorted(r["text"] for r in decoded.collect())
     assert got == want
     assert decoded.where("arrived IS NULL").count() == 0
+
+
+def test_a_timed_trigger_ends_and_resumes(spark, tmp_path):
+    from tessera.streaming.runner import run_update
+
+    def counts():
+        lines = spark.readStream.schema("word string").parquet(f"{tmp_path}/in").groupBy("word").count()
+        return dict(run_update(lines, f"{tmp_path}/run", ["word"], {"processingTime": "1 second"}).collect())
+
+    spark.createDataFrame([("a",), ("b",), ("a",)], "word string").write.parquet(f"{tmp_path}/in")
+    assert counts() == {"a": 2, "b": 1}
+    assert counts() == {"a": 2, "b": 1}
+    spark.createDataFrame([("a",)], "word string").write.mode("append").parquet(f"{tmp_path}/in")
+    assert counts() == {"a": 3, "b": 1}
