@@ -2,8 +2,8 @@
 
 Each source's documents are laid end to end in a shuffled order and cut into blocks of equal length. The slots of the
 mix go to sources by golden-ratio points mapped through the cumulative targets, so every stretch of the mix has the
-sources near their weights. A source's slots and blocks are numbered and joined by number; a source that must give
-more than it has goes through its blocks again.
+sources near their weights. A source's slots and blocks are numbered and joined by number, and only blocks with a slot are
+taken; a source that must give more than it has goes through its blocks again.
 """
 
 from __future__ import annotations
@@ -64,7 +64,11 @@ def source_targets(sized: DataFrame, source: str = "source") -> DataFrame:
 
 
 def _slots(targets: DataFrame, count: int) -> DataFrame:
-    """The schedule: slot ``position`` of the mix is number ``turn`` of source ``number``."""
+    """The schedule: slot ``position`` of the mix is number ``turn`` of source ``number``.
+
+    Golden-ratio points give a source its share of the slots but for a few. A source that is short of some when the points
+    end gets them after the others (where sources may share a place), so each has as many as its target has blocks.
+    """
     upto = Window.orderBy("number")
     whole = F.greatest(F.sum("target").over(Window.partitionBy()), F.lit(1.0))
     edges = targets.select("number", "target", (F.sum("target").over(upto) / whole * LATTICE).cast("long").alias("high"))
@@ -76,7 +80,13 @@ def _slots(targets: DataFrame, count: int) -> DataFrame:
         F.col("id").alias("position"), (F.col("id") % LATTICE * GOLDEN % LATTICE).alias("point"))
     points = points.withColumns({"cell": F.floor(F.col("point") / width), "_chunk": F.floor(F.col("position") / CHUNK_ROWS)})
     found = points.join(cells, "cell").where("point >= low and point < high").select("position", "number", "_chunk")
-    return total_before(found, "number", "_chunk", ["position"], F.lit(1), "turn").drop("_chunk")
+    found = cut_lineage(total_before(found, "number", "_chunk", ["position"], F.lit(1), "turn").drop("_chunk"))
+    passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
+    wanted = passes * F.ceil(F.col("source_size") / BLOCK_WORDS) + F.ceil((F.round("target") - passes * F.col("source_size")) / BLOCK_WORDS)
+    short = targets.select("number", wanted.alias("wanted")).join(found.groupBy("number").agg(F.count("*").alias("given")), "number", "left")
+    short = short.withColumn("given", F.coalesce("given", F.lit(0))).where("given < wanted")
+    closing = short.select("number", F.explode(F.sequence(F.col("given"), F.col("wanted") - 1)).alias("turn"))
+    return found.unionByName(closing.withColumn("position", count + F.col("turn")))
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
@@ -84,8 +94,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
 
     Returns for each document and block it touches, once for each pass over its source: the key, ``size``,
     ``source_size``, ``target``, ``start`` (place of the document in its source's order), ``pass``, ``words`` (taken
-    from this piece; 0 if none), ``begins`` (whether its first word is taken) and ``position`` (slot in the mix; null if none is taken or the source's slots ran
-    out, which puts the piece after the others). Documents without words have one piece of 0 words. A null source is
+    from this piece; 0 if none), ``begins`` (whether its first word is taken) and ``position`` (slot in the mix; null if
+    none is taken). An empty table gives no rows, and other columns are ignored. Documents without words have one piece of 0 words. A null source is
     a source of its own. Repeated rows are separate documents. The order comes from hashes, so reruns agree.
     """
     sized = cut_lineage(docs.select(F.col(key).alias("_key"), F.col(source).alias("_source"), word_count(F.col(text)).alias("size")))
@@ -100,15 +110,15 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     first = F.greatest("start", F.col("block") * BLOCK_WORDS)
     last = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
     pieces = pieces.withColumns({"_first": first, "_last": last, "pass": F.explode(F.sequence(F.lit(0), F.lit(MOST_PASSES - 1)))})
-    # words of the source that this pass takes, from the first on
+    # words of the source that this pass may take, from the first on: the last block is cut at the target
     taken = F.least(F.round("target").cast("long") - F.col("pass") * F.col("source_size"), F.col("source_size"))
     pieces = pieces.withColumns({
         "words": F.greatest(F.coalesce(F.least("_last", taken) - F.col("_first"), F.lit(0)), F.lit(0)),
         "turn": F.col("pass") * F.ceil(F.col("source_size") / BLOCK_WORDS) + F.col("block")})
     pieces = pieces.where("pass = 0 or words > 0")
     slots = _slots(targets, total // BLOCK_WORDS + 1)
-    pieces = pieces.withColumn("begins", (F.col("words") > 0) & (F.col("_first") == F.col("start")))
-    joined = pieces.join(slots, ["number", "turn"], "left")
+    joined = pieces.join(slots, ["number", "turn"], "left").withColumn("words", F.when(F.col("position").isNull(), 0).otherwise(F.col("words")))
+    joined = joined.withColumn("begins", (F.col("words") > 0) & (F.col("_first") == F.col("start")))
     return joined.select(F.col("_key").alias(key), "size", "source_size", "target", "number", "start", "pass", "words", "begins",
                          F.when(F.col("words") > 0, F.col("position")).alias("position"))
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tessera.llm import source_mix
 from tessera.llm.source_mix import document_mix, mix_sources
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -56,3 +57,13 @@ def test_schedule_keeps_weights_in_every_stretch(spark):
         whole = sum(part.values())
         assert all(abs(part[n] / whole - n / 6) < 0.03 for n in (1, 2, 3))
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_only_scheduled_blocks_are_taken(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "w " * 700, "abc"[i % 3]) for i in range(300)], "doc_id long, text string, source string")
+    whole = source_mix._slots
+    pieces = mix_sources(docs).where("words > 0")
+    assert pieces.where("position is null").count() == 0
+    monkeypatch.setattr(source_mix, "_slots", lambda targets, count: whole(targets, count).where("turn % 2 = 0"))
+    taken = mix_sources(docs).agg({"words": "sum"}).first()[0]
+    assert 0.45 < taken / pieces.agg({"words": "sum"}).first()[0] < 0.55
