@@ -8,14 +8,17 @@ and the one very active author are combined before any shuffle.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tessera.functions.dates import utc_date_from_seconds, utc_hour_from_seconds
-from tessera.functions.text import char_count, whitespace_words
-from tessera.operators.aggregate import exact_quantiles
+from tessera.functions.text import whitespace_words
+from tessera.operators.aggregate import counts_with_zero, exact_quantiles
 from tessera.operators.cleaning import one_per_key, perturb
 from tessera.session import scratch_path, with_report
 from tessera.sources.tables import read_table
@@ -51,13 +54,20 @@ def word_lengths(spark: SparkSession, base: str) -> DataFrame:
 
 
 def character_counts(spark: SparkSession, base: str, symbols: str = LATIN_AND_DIGITS) -> DataFrame:
-    """Occurrences of each symbol, as one aggregate of per-symbol counts (no per-character rows)."""
-    c = comments(spark, base)
-    totals = c.agg(*[F.sum(char_count("tweet", ch)).alias(f"s{i}") for i, ch in enumerate(symbols)])
-    rows = F.array(*[F.struct(F.lit(ch).alias("symbol"),
-                              F.coalesce(F.col(f"s{i}"), F.lit(0)).cast("long").alias("occurrences"))
-                     for i, ch in enumerate(symbols)])
-    return totals.select(F.explode(rows).alias("r")).select("r.*")
+    """Occurrences of each ASCII symbol. Tasks count all bytes of a batch of texts at once and pass on one total for each symbol."""
+    codes = np.frombuffer(symbols.encode("ascii"), np.uint8)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(256, np.int64)
+        for batch in batches:
+            texts = batch.column(0).fill_null("")
+            ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+            if len(texts) and ends[-1] > ends[0]:
+                total += np.bincount(np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]], minlength=256)
+        yield pa.RecordBatch.from_arrays([pa.array(list(symbols)), pa.array(total[codes])], names=["symbol", "n"])
+
+    found = comments(spark, base).select("tweet").mapInArrow(count, "symbol string, n long")
+    return counts_with_zero(found.groupBy("symbol").agg(F.sum("n").alias("occurrences")), "symbol", list(symbols), "occurrences")
 
 
 def author_activity(spark: SparkSession, base: str) -> DataFrame:
@@ -79,12 +89,15 @@ def hourly_volume(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forum_activity_summary(spark: SparkSession, base: str) -> DataFrame:
-    c = comments(spark, base)
+    # copies are dropped after the texts have been read, so that no text is shuffled
+    rows = read_table(spark, base, "comments").select(
+        "id", "forum", "author", "score", "submission_score", (F.size(whitespace_words("tweet")) > 10).alias("long"))
+    c = one_per_key(rows, ["id"])
     stats = c.groupBy("forum").agg(
         F.count(F.lit(1)).alias("comments"),
         F.count_distinct("author").alias("authors"),
         F.avg(F.col("score").cast("double")).alias("mean_score"),
-        F.count_if(F.size(whitespace_words("tweet")) > 10).alias("long_comments"))
+        F.count_if("long").alias("long_comments"))
     median = exact_quantiles(c, "submission_score", [0.5], "forum", ["median_submission_score"])
     return stats.join(median, "forum", "left").select(
         "forum", "comments", "authors", "mean_score", "median_submission_score", "long_comments")
