@@ -26,7 +26,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 FUNCTIONS = 16
 TAKEN = 3
-_WORDS = BoundedCache(lambda word: xxhash.xxh64_intdigest(word.encode()))
+_WORDS = BoundedCache(lambda word: xxhash.xxh64_intdigest(word.encode()), 150_000)  # workers keep it for later jobs
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
