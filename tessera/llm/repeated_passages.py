@@ -8,6 +8,9 @@ find every occurrence.
 
 from __future__ import annotations
 
+from itertools import chain
+from operator import itemgetter
+
 import ahocorasick
 import numpy as np
 import pandas as pd
@@ -35,7 +38,7 @@ class _Shard:
         self.sizes = np.array([len(w) for w in self.words], np.int64)
         self.named = np.array(keys.is_valid())
         self.keys = np.array(keys.fill_null(0), np.int64)
-        own = np.array([_WORDS[w] for words in self.words for w in words], np.uint64)
+        own = np.fromiter(map(_WORDS.__getitem__, chain.from_iterable(self.words)), np.uint64, self.sizes.sum())
         self.letters = (own >> np.uint64(64 - LETTER_BITS)).astype(np.uint8) + np.uint8(1)
         found = np.zeros(max(0, len(own) - PHRASE + 1), np.uint64)
         for i in range(PHRASE):
@@ -75,13 +78,13 @@ def _remove(docs: pa.Table, recurring: pa.Table) -> pa.Table:
     shard = _Shard(docs["key"], docs["text"])
     earlier = np.frombuffer(b"".join(recurring["hashes"].to_pylist()), np.uint64)
     key = shard.keys[shard.doc[shard.at]]
-    order = np.lexsort((key, shard.hashes))
+    order = np.argsort(shard.hashes)
     hashes, keys = shard.hashes[order], key[order]
     begin = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
-    last = np.append(begin[1:], len(hashes)) - 1
+    first, last = (np.minimum.reduceat(keys, begin), np.maximum.reduceat(keys, begin)) if len(begin) else (keys, keys)
     before = np.isin(hashes[begin], earlier, assume_unique=True)
-    wanted = before | (keys[begin] < keys[last] if len(begin) else before)
-    phrases, before, first = shard.at[order[begin[wanted]]], before[wanted], keys[begin[wanted]]
+    wanted = before | (first < last)
+    phrases, before, first = shard.at[order[begin[wanted]]], before[wanted], first[wanted]
 
     # An automaton's node searches its branches one by one, so words are spelt with few letters: one for each word, by
     # its hash. Where the letters of a phrase occur, the phrase's own hash tells whether it is one that recurs.
@@ -96,7 +99,7 @@ def _remove(docs: pa.Table, recurring: pa.Table) -> pa.Table:
         for start in phrases[i : i + AUTOMATON_PHRASES].tolist():
             automaton.add_word(text[start : start + PHRASE])
         automaton.make_automaton()
-        starts = np.fromiter((end for end, _ in automaton.iter(text)), np.int64) - PHRASE + 1
+        starts = np.fromiter(map(itemgetter(0), automaton.iter(text)), np.int64) - PHRASE + 1
         starts = starts[valid[starts]]
         number = i + np.searchsorted(recurrent[i : i + AUTOMATON_PHRASES], hash_at[starts])
         number = np.minimum(number, len(recurrent) - 1)
