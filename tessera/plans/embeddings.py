@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import uniform
 from tessera.operators.vectors import (as_doubles, exact_neighbours, lloyd, mean_silhouette, moment_table,
-                                       nearest_centre, nearest_centres, principal_components, project)
-from tessera.session import scratch_path, with_report
+                                       nearest_centres, principal_components, project)
+from tessera.session import cut_lineage, scratch_path, with_report
 from tessera.sources.tables import read_table
 
 DIM = 64
@@ -132,49 +132,62 @@ def elbow_curve(spark: SparkSession, base: str, ks=range(2, 11), seed: int = 42)
     return spark.createDataFrame(rows, "k int, inertia double, heldout_cost double")
 
 
-def mean_shift_clusters(spark: SparkSession, base: str, dims=(0, 1), bandwidth: float | None = None,
-                        max_iter: int = 100) -> DataFrame:
-    """Flat-kernel mean shift on two dimensions with bin seeding; each vector joins its nearest merged mode.
+def _within(seeds: DataFrame, points: DataFrame, h: float) -> DataFrame:
+    """Pairs of seeds (``sx``, ``sy``) and points (``x``, ``y``) at most ``h`` apart. Both are dealt out by cells of that size."""
+    cell = lambda x, y, dx=0, dy=0: F.struct((F.floor(F.col(x) / h) + dx).alias("cx"), (F.floor(F.col(y) / h) + dy).alias("cy"))
+    around = F.array(*[cell("sx", "sy", dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    pairs = seeds.withColumn("cell", F.explode(around)).join(points.withColumn("cell", cell("x", "y")), "cell")
+    return pairs.where((F.col("x") - F.col("sx")) ** 2 + (F.col("y") - F.col("sy")) ** 2 <= h * h).drop("cell")
 
-    Points and seeds are bucketed into cells of the bandwidth's size, so a seed
-    only meets points of the 3 x 3 cells around it (an exact radius search).
+
+def density_modes(points: DataFrame, h: float) -> DataFrame:
+    """Modes (``sx``, ``sy``, ``n`` points within ``h``) of points (``x``, ``y``) by flat-kernel mean shift.
+
+    A seed starts in each occupied cell and moves to the mean of the points around it until no seed moves on. Seeds that
+    meet go on as one. Of modes less than ``h`` apart, the one with the most points stays (ties: the smallest ``sx``, ``sy``).
     """
-    e = embeddings(spark, base)
-    pts = e.select("vec_id", as_doubles("embedding")[dims[0]].alias("x"),
-                   as_doubles("embedding")[dims[1]].alias("y")).cache()
+    step = 1e-3 * h
+    cell = lambda c: ((F.floor(F.col(c) / h) + 0.5) * h)
+    moving = points.select(cell("x").alias("sx"), cell("y").alias("sy")).distinct()
+    while True:
+        moved = _within(moving, points, h).groupBy("sx", "sy").agg(F.avg("x").alias("mx"), F.avg("y").alias("my"), F.count(F.lit(1)).alias("n"))
+        far = F.hypot(F.col("mx") - F.col("sx"), F.col("my") - F.col("sy")) >= step
+        # sums in another order differ in their last digits
+        same = [F.round(F.col(c) / step, 3) for c in ("mx", "my")]
+        seeds = cut_lineage(moved.groupBy(*[c.alias(f"at_{i}") for i, c in enumerate(same)]).agg(
+            F.min(F.struct(F.col("mx").alias("sx"), F.col("my").alias("sy"), "n")).alias("s"), F.max(far).alias("far")).select("s.*", "far"))
+        if seeds.where("far").isEmpty():
+            break
+        moving = seeds.select("sx", "sy")
+
+    left, modes = seeds.drop("far"), None
+    while not left.isEmpty():
+        others = left.select(F.col("sx").alias("x"), F.col("sy").alias("y"), F.col("n").alias("m"))
+        near = _within(left, others, h).where(F.hypot(F.col("x") - F.col("sx"), F.col("y") - F.col("sy")) < h)
+        first = F.struct(-F.col("n"), "sx", "sy") <= F.struct(-F.col("m"), "x", "y")
+        tops = cut_lineage(near.groupBy("sx", "sy", "n").agg(F.min(first).alias("top")).where("top").drop("top"))
+        modes = tops if modes is None else modes.union(tops)
+        beaten = near.join(tops.select(F.col("sx").alias("x"), F.col("sy").alias("y")), ["x", "y"], "left_semi")
+        left = cut_lineage(left.join(beaten.select("sx", "sy").distinct(), ["sx", "sy"], "left_anti"))
+    return seeds.drop("far") if modes is None else modes
+
+
+def mean_shift_clusters(spark: SparkSession, base: str, dims=(0, 1), bandwidth: float | None = None) -> DataFrame:
+    """Flat-kernel mean shift on two dimensions; each vector joins the nearest mode.
+
+    ``bandwidth`` defaults to half the mean standard deviation. Clusters are numbered by falling number of points around
+    their mode. Modes are at least a bandwidth apart, so their number depends on the spread of the points, not on how many there are.
+    """
+    pts = embeddings(spark, base).select("vec_id", as_doubles("embedding")[dims[0]].alias("x"),
+                                         as_doubles("embedding")[dims[1]].alias("y")).where("x is not null and y is not null")
     if bandwidth is None:
-        sd = pts.agg(F.stddev_pop("x"), F.stddev_pop("y")).collect()[0]
+        sd = pts.agg(F.stddev_pop("x"), F.stddev_pop("y")).first()
         bandwidth = max(1e-9, 0.5 * ((sd[0] or 0.0) + (sd[1] or 0.0)) / 2)
-    h = float(bandwidth)
-    cells = pts.select("x", "y", F.floor(F.col("x") / h).alias("cx"), F.floor(F.col("y") / h).alias("cy")).cache()
-    seeds = [((r["cx"] + 0.5) * h, (r["cy"] + 0.5) * h) for r in cells.select("cx", "cy").distinct().collect()]
-    for _ in range(max_iter):
-        sdf = spark.createDataFrame([(i, sx, sy) for i, (sx, sy) in enumerate(seeds)], "sid int, sx double, sy double")
-        around = sdf.select("sid", "sx", "sy", F.explode(F.array(*[
-            F.struct((F.floor(F.col("sx") / h) + dx).alias("cx"), (F.floor(F.col("sy") / h) + dy).alias("cy"))
-            for dx in (-1, 0, 1) for dy in (-1, 0, 1)])).alias("c")).select("sid", "sx", "sy", "c.cx", "c.cy")
-        moved = (around.join(cells, ["cx", "cy"])
-                 .where((F.col("x") - F.col("sx")) ** 2 + (F.col("y") - F.col("sy")) ** 2 <= h * h)
-                 .groupBy("sid").agg(F.avg("x").alias("mx"), F.avg("y").alias("my"), F.count(F.lit(1)).alias("n"))
-                 .collect())
-        new = {r["sid"]: (r["mx"], r["my"], r["n"]) for r in moved}
-        shift = max((math.dist(seeds[i], new[i][:2]) for i in new), default=0.0)
-        counts = {i: new[i][2] for i in new}
-        seeds = [new[i][:2] if i in new else seeds[i] for i in range(len(seeds))]
-        if shift < 1e-3 * h:
-            break
-    order = sorted(range(len(seeds)), key=lambda i: (-counts.get(i, 0), seeds[i]))
-    modes = []
-    for i in order:
-        if counts.get(i, 0) and all(math.dist(seeds[i], m) >= h for m in modes):
-            modes.append(seeds[i])
-    modes = np.array(modes or [(0.0, 0.0)])
-    near = nearest_centre(F.array("x", "y"), modes)
-    lit_x = F.array(*[F.lit(float(m[0])) for m in modes])
-    lit_y = F.array(*[F.lit(float(m[1])) for m in modes])
-    out = pts.select("vec_id", "x", "y", near["cluster"].cast("int").alias("cluster"))
-    return out.select("vec_id", "x", "y", "cluster", F.element_at(lit_x, F.col("cluster") + 1).alias("mode_x"),
-                      F.element_at(lit_y, F.col("cluster") + 1).alias("mode_y"))
+    modes = density_modes(pts.select("x", "y"), float(bandwidth)).orderBy(F.desc("n"), "sx", "sy").select("sx", "sy").collect()
+    centres = np.array(modes or [(0.0, 0.0)], float)
+    near = pts.withColumn("cluster", nearest_centres(F.array("x", "y"), centres)["cluster"])
+    at = lambda i: F.element_at(F.lit(centres[:, i].tolist()), F.col("cluster") + 1)
+    return near.select("vec_id", "x", "y", "cluster", at(0).alias("mode_x"), at(1).alias("mode_y"))
 
 
 # --- neighbours -------------------------------------------------------------------
