@@ -21,9 +21,13 @@ import numpy as np
 MAGIC = b"TIDS"
 HEADER = struct.Struct("<4sB3xQII")
 BLOCK = 4096
-CONTEXTS = 1024  # slots for contexts of one order in a block
+CONTEXTS = 256  # slots for contexts of one order in a block: all blocks' slots fit in a core's cache
 SHARES = 4  # bits: predictions share 16 parts, of which the frequencies always keep one
 U = np.uint64
+# NumPy scalars, as Python's take longer to convert than a step's arithmetic.
+SIGN, LAST_BIT, FOUR, SIXTEEN, THIRTEEN = np.int32(31), np.int64(63), np.int64(4), np.int64(16), np.int64(13)
+ALL_PARTS, PARTS, CERTAIN = np.int64(1 << SHARES), np.int64((1 << SHARES) - 1), np.int64(65535)
+SPREAD, LAST_CONTEXT = np.int64(40503), np.int64(CONTEXTS - 1)
 
 
 def _frequencies(counts: np.ndarray) -> tuple[int, np.ndarray]:
@@ -45,40 +49,42 @@ class _Mixer:
 
     def __init__(self, blocks: int, freq: np.ndarray, bits: int) -> None:
         self.freq, self.start = freq.astype(np.int64), np.cumsum(freq, dtype=np.int64) - freq
-        self.bits, self.row, self.four = bits, np.arange(blocks) * CONTEXTS, np.arange(blocks) * 4
-        self.after_two, self.after_one = (np.full(blocks * CONTEXTS, -1, np.int32) for _ in range(2))
-        self.right = np.full(blocks * 4, 1 << 13)
+        self.bits, self.row, self.kinds = np.int64(bits), np.arange(blocks) * CONTEXTS, np.arange(blocks) * 3 + 2
+        self.after_two, self.after_one = np.full(blocks * CONTEXTS, -1, np.int32), np.zeros(blocks * CONTEXTS, np.int32)
+        self.right = np.full(blocks * 3, 1 << 13)
         self.two, self.one = self.row, self.row
 
     def predict(self) -> None:
-        two, one = self.after_two.take(self.two), self.after_one.take(self.one)
-        known = two >= 0
-        self.guess = np.maximum(np.where(known, two, one), 0)
-        self.kind = self.four + known + 2 * (one == self.guess)
-        self.rate = self.right.take(self.kind)
-        part = self.rate * ((1 << SHARES) - 1) >> 16
-        self.base, self.extra = (1 << SHARES) - part, part << self.bits
+        two, one = self.after_two.take(self.two, mode="clip"), self.after_one.take(self.one, mode="clip")
+        unknown = two >> SIGN  # -1 or 0, as are the other signs below: they select without a branch or a cast
+        apart = one - two
+        self.guess = (two + (unknown & apart)).astype(np.int64)
+        self.kind = self.kinds + (unknown + ((apart | -apart) >> SIGN))
+        self.rate = self.right.take(self.kind, mode="clip")
+        part = self.rate * PARTS >> SIXTEEN
+        self.base, self.extra = ALL_PARTS - part, part << self.bits
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each id's part of the total; the guess widens the part of the id that it names."""
-        self.hit = self.guess == ids
-        return (self.base * self.start.take(ids) + self.extra * (self.guess < ids),
-                self.base * self.freq.take(ids) + self.extra * self.hit)
+        self.hit = -(self.guess == ids).astype(np.int64)
+        return (self.base * self.start.take(ids, mode="clip") + (self.extra & (self.guess - ids >> LAST_BIT)),
+                self.base * self.freq.take(ids, mode="clip") + (self.extra & self.hit))
 
     def find(self, value: np.ndarray, by_slot: np.ndarray) -> np.ndarray:
         """The ids in whose parts the values lie."""
-        start = self.base * self.start.take(self.guess)
-        end = start + self.base * self.freq.take(self.guess) + self.extra
+        start = self.base * self.start.take(self.guess, mode="clip")
+        end = start + self.base * self.freq.take(self.guess, mode="clip") + self.extra
         after = value >= end
         ids = by_slot.take((value - self.extra * after) // self.base, mode="clip")
-        return np.where((value >= start) & ~after, self.guess, ids)
+        np.copyto(ids, self.guess, where=(value >= start) & ~after)
+        return ids
 
     def learn(self, ids: np.ndarray) -> None:
         """Call after interval(ids)."""
-        self.after_two[self.two] = self.after_one[self.one] = ids
-        self.right[self.kind] = self.rate + ((self.hit * 65535 - self.rate) >> 4)
-        slot = ids * 40503 & CONTEXTS - 1
-        self.two, self.one = self.row + (slot ^ (self.one * 13 & CONTEXTS - 1)), self.row + slot
+        self.after_two[self.two] = self.after_one[self.one] = ids.astype(np.int32)
+        self.right[self.kind] = self.rate + ((self.hit & CERTAIN) - self.rate >> FOUR)
+        slot = ids * SPREAD & LAST_CONTEXT
+        self.two, self.one = self.row + (slot ^ (self.one * THIRTEEN & LAST_CONTEXT)), self.row + slot
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
@@ -110,19 +116,19 @@ def encode_ids(ids: np.ndarray) -> bytes:
         low, span = moved << by, span << by
     words[size], words[size + 1] = low >> edge, low & U(2**32 - 1)
     used = full.sum(0)
-    room = used.max() + 1
-    place = np.cumsum(full, 0) - full + np.arange(blocks) * room  # carries of a step go to the word written before it
-    out = np.zeros(blocks * room, U)
-    out[place[full] + 1] = words[full]
-    out += np.bincount(place[carry], minlength=len(out)).astype(U)
-    out = out.reshape(blocks, room)
-    for k in range(room - 1, 0, -1):
-        out[:, k - 1] += out[:, k] >> edge
-    out = out.astype("<u4")
+    places = np.flatnonzero(full.T)  # the blocks' written words in turn
+    out = words.T.reshape(-1)[places].astype(U)
+    before = np.searchsorted(places, np.flatnonzero(carry.T)) - 1  # a carry goes to the word written before it
+    while len(before):
+        np.add.at(out, before, U(1))
+        over = np.unique(before)
+        over = over[out[over] > U(2**32 - 1)]
+        out[over] &= U(2**32 - 1)
+        before = over - 1
+    out = out.astype("<u4").tobytes()
     sums = [zlib.crc32(ids[i : i + size].astype("<u4").tobytes()) for i in range(0, len(ids), size)]
     return b"".join([HEADER.pack(MAGIC, bits, len(ids), size, len(names)), names.astype("<u4").tobytes(),
-                     freq.astype("<u4").tobytes(), np.stack([used, sums], 1).astype("<u4").tobytes(),
-                     *(row[1 : n + 1].tobytes() for row, n in zip(out, used))])
+                     freq.astype("<u4").tobytes(), np.stack([used, sums], 1).astype("<u4").tobytes(), out])
 
 
 def decode_ids(segment: bytes, only: int | None = None) -> np.ndarray:
