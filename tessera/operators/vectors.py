@@ -88,11 +88,6 @@ def _dot(v: Column, w: Sequence[float]) -> Column:
     return F.aggregate(F.zip_with(v, lit, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _sqdist(v: Column, c: Sequence[float]) -> Column:
-    lit = F.array(*[F.lit(float(x)) for x in c])
-    return F.aggregate(F.zip_with(v, lit, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
-
-
 def project(df: DataFrame, col: str, mean: np.ndarray, comps: np.ndarray) -> list[Column]:
     """Dot products of the centred vector with each component column, as JVM expressions."""
     centred = F.zip_with(as_doubles(col), F.array(*[F.lit(float(m)) for m in mean]), lambda a, b: a - b)
@@ -101,12 +96,6 @@ def project(df: DataFrame, col: str, mean: np.ndarray, comps: np.ndarray) -> lis
 
 # --- centres -----------------------------------------------------------------
 
-def nearest_centre(v: Column, centres: np.ndarray) -> Column:
-    """struct(d2, cluster) of the nearest centre; ties go to the lowest cluster number."""
-    cands = [F.struct(_sqdist(v, c).alias("d2"), F.lit(i).alias("cluster")) for i, c in enumerate(centres)]
-    return F.array_min(F.array(*cands))
-
-
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number of each vector's nearest centre (of equally near ones the first), and its squared distance."""
     distances = np.stack([((vectors - c) ** 2).sum(1) for c in centres], 1)
