@@ -15,6 +15,16 @@ BLOCK_NODES = 1024
 BLOCK_CHARACTERS = 4_000_000
 
 
+def shared_entries(entries: DataFrame) -> DataFrame:
+    """The different rows (``node``, ``entry``) of entries that two or more nodes have. Most entries have one node only.
+
+    The rows are shuffled by their entry once, for both sides of the join.
+    """
+    placed = entries.repartition("entry")
+    ends = placed.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    return placed.join(ends.hint("merge"), "entry", "left_semi").select("node", "entry").distinct()
+
+
 def candidate_pairs(entries: DataFrame) -> DataFrame:
     """Pairs ``a`` > ``b`` of long nodes to compare first, from rows (``node``, ``entry``).
 

@@ -10,10 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import candidate_pairs, joining_links, similar_components
+from tessera.llm.components import candidate_pairs, joining_links, shared_entries, similar_components
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -25,8 +26,10 @@ SIGNED = 10  # characters in a shingle of a long line's signature
 BANDS = 10
 # Different shingles. Lines between these are signed both ways, so no similar pair has its lines signed differently.
 LEAST_LONG, MOST_SHORT = 46, 60
-BATCH_LINES = 2048
+HEAD = 128  # characters that are enough to tell most long lines from short ones
+BATCH_LINES = 512  # their arrays fit in a processor's cache
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, 3 * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SHORT_MULTIPLIERS = (_MULTIPLIERS >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,9 +44,12 @@ def shingle_hashes(lines: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np
     texts = lines.to_pylist()
     sizes = np.array([len(t) for t in texts], np.int64)
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    found = np.zeros(max(0, len(points) - size + 1), np.uint64)
-    for i in range(size):
-        found = (found ^ points[i : i + len(found)]) * _STEP
+    found, width = points, 1
+    for bit in f"{size:b}"[1:]:  # a polynomial in _STEP: two halves make a shingle of twice the width
+        found, width = found[: max(0, len(found) - width)] * _STEP ** np.uint64(width) + found[width:], 2 * width
+        if bit == "1":
+            found, width = found[:-1] * _STEP + points[width:], width + 1
+    found = (found ^ found >> np.uint64(32)) * _STEP
     found ^= found >> np.uint64(32)
     left = np.repeat(np.cumsum(sizes), sizes)[: len(found)] - np.arange(len(found))  # characters up to the line's end
     return found[left >= size], np.maximum(sizes - size + 1, 0)
@@ -63,20 +69,29 @@ def _bands(found: np.ndarray, counts: np.ndarray, values: int) -> np.ndarray:
     """A row of band numbers for each line, each made of so many MinHash values. All lines have shingles."""
     entries = np.zeros((len(counts), BANDS), np.uint64)
     if len(counts):
-        begin = np.cumsum(counts) - counts
-        for i, factor in enumerate(_MULTIPLIERS[: values * BANDS]):
-            mixed = found * factor
-            mixed ^= mixed >> np.uint64(32)
+        begin, short = np.cumsum(counts) - counts, (found >> np.uint64(32)).astype(np.uint32)
+        mixed, moved = np.empty_like(short), np.empty_like(short)
+        for i, factor in enumerate(_SHORT_MULTIPLIERS[: values * BANDS]):
+            np.multiply(short, factor, out=mixed)
+            np.right_shift(mixed, np.uint32(15), out=moved)
+            np.bitwise_xor(mixed, moved, out=mixed)
+            np.multiply(mixed, factor, out=mixed)
             band = i // values
-            entries[:, band] = entries[:, band] * _STEP ^ np.minimum.reduceat(mixed * factor, begin)
+            entries[:, band] = entries[:, band] * _STEP ^ np.minimum.reduceat(mixed, begin)
         entries *= _MULTIPLIERS[:BANDS]
     return entries
 
 
 def band_entries(lines: pa.Array) -> pa.Array:
     """Numbers for the bands of each line's signature; null for lines under eight characters."""
-    found, counts = shingle_hashes(lines)
-    different, full = _count(_different(found, counts), len(lines)), counts > 7 - SHINGLE + 1
+    heads = pc.utf8_slice_codeunits(lines, 0, HEAD)  # most long lines have enough different shingles there
+    found, counts = shingle_hashes(heads)
+    different = _count(_different(found, counts), len(lines))
+    unsure = pc.and_(pa.array(different <= MOST_SHORT), pc.greater(pc.utf8_length(lines), HEAD))
+    if pc.any(unsure).as_py():
+        found, counts = shingle_hashes(pc.if_else(unsure, lines, heads))
+        different = _count(_different(found, counts), len(lines))
+    full = counts > 7 - SHINGLE + 1
     short, long = full & (different <= MOST_SHORT), full & (different >= LEAST_LONG)
     entries = np.concatenate([_bands(found[np.repeat(short, counts)], counts[short], 3),
                               _bands(*shingle_hashes(lines.filter(pa.array(long)), SIGNED), 2)])
@@ -126,7 +141,8 @@ def fuzzy_line_groups(docs: DataFrame, key: str = "doc_id", text: str = "text")
     signed = lines.select("key", "line", "node", "content").mapInArrow(_sign, f"key {kind}, line int, node long, entries array<long>")
     signed.write.parquet(f"{folder}/lines")
     found = read(f"{folder}/lines")
-    entries = found.select("node", F.explode("entries").alias("entry")).distinct()
+    shared_entries(found.select("node", F.explode("entries").alias("entry"))).write.parquet(f"{folder}/entries")
+    entries = read(f"{folder}/entries")
     candidate_pairs(entries).write.parquet(f"{folder}/pairs")
     pairs = read(f"{folder}/pairs")
 

@@ -5,6 +5,7 @@ import random
 
 import pyarrow as pa
 
+from tessera.llm.components import shared_entries
 from tessera.llm.fuzzy_lines import BANDS, band_entries, fuzzy_line_groups, similar
 
 
@@ -66,3 +67,15 @@ def test_similar_lines_of_every_length_share_a_band():
         lines = ["".join(rng.choices("abcdefghijklmnop ", k=length - 1)) + "x" for _ in range(400)]
         changed = ["#" * max(1, length // 12) + x for x in lines]
         assert all(similar(pa.array(lines), pa.array(changed))) and sum(share(lines, changed)) >= 0.98 * 400
+
+
+def test_only_shared_entries_are_kept(spark):
+    rows = [(1, 10), (1, 10), (2, 10), (1, 11), (3, 12), (3, 12), (4, 13), (5, 13), (6, 13)]
+    got = shared_entries(spark.createDataFrame(rows, "node long, entry long")).collect()
+    assert sorted(map(tuple, got)) == [(1, 10), (2, 10), (4, 13), (5, 13), (6, 13)]
+
+
+def test_lines_that_begin_with_repeats_are_signed_by_all_their_shingles():
+    varied = "".join(chr(97 + i * i % 23) + chr(97 + i // 20) for i in range(200))
+    entries = band_entries(pa.array(["-" * 300, "-" * 300 + varied, varied])).to_pylist()
+    assert [len(e) for e in entries] == [BANDS] * 3 and not set(entries[0]) & set(entries[1])
