@@ -141,8 +141,9 @@ def sliding_character_counts(spark: SparkSession, base: str, run_dir: str | None
     """Comments and per-character counts of a-z and 0-9 in 10-second windows sliding every second."""
     run_dir = _run_dir(spark, run_dir, "sliding-character-counts")
     s = _event_time(unique_comments(comment_stream(spark, base)), lateness)
-    aggs = [F.count(F.lit(1)).alias("lines")] + \
-        [F.sum(char_count("tweet", ch)).alias(f"n_{ch}") for ch in LOWER_AND_DIGITS]
+    # counted once for each comment, before it is put in ten windows
+    s = s.select("ts", *[char_count("tweet", ch).alias(f"n_{ch}") for ch in LOWER_AND_DIGITS])
+    aggs = [F.count(F.lit(1)).alias("lines")] + [F.sum(f"n_{ch}").alias(f"n_{ch}") for ch in LOWER_AND_DIGITS]
     counts = s.groupBy(F.window("ts", "10 seconds", "1 second").alias("win")).agg(*aggs)
     flat = counts.select(F.col("win.start").alias("window_start"), F.col("win.end").alias("window_end"), "lines",
                          *[F.coalesce(F.col(f"n_{ch}"), F.lit(0)).cast("long").alias(f"n_{ch}")
