@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import uniform
-from tessera.functions.text import clean_post, fold_accents_letters_only, space_tokens
+from tessera.functions.text import clean_post, cleaned_once, fold_accents_letters_only, space_tokens
 from tessera.operators.positions import global_positions
 from tessera.operators.relational import set_membership
 from tessera.session import scratch_path
@@ -50,7 +50,7 @@ def tweet_split(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
 def training_rows(df: DataFrame) -> DataFrame:
     """Offensive (class 1, label 1) versus neutral (class 2, label 0) posts with cleaned text."""
     kept = df.where(F.col("class").isin(1, 2) & F.col("tweet").isNotNull())
-    out = kept.select("row_id", clean_post("tweet").alias("text"),
+    out = kept.select("row_id", cleaned_once("tweet").alias("text"),
                       F.when(F.col("class") == 1, 1).otherwise(0).cast("int").alias("label"))
     return out.where(F.col("text") != "")
 

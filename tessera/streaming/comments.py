@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import char_count, clean_post, space_tokens, whitespace_words
+from tessera.functions.text import char_count, cleaned_once, space_tokens, whitespace_words
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table_stream
 from tessera.streaming.runner import run_append, run_per_batch, run_update
@@ -44,9 +44,8 @@ def _run_dir(spark: SparkSession, run_dir: str | None, name: str) -> str:
 
 def ingest_rows(stream: DataFrame, min_words: int = 10) -> DataFrame:
     """Cleaned comments with more than ``min_words`` words, one per id, with their metadata."""
-    text = clean_post("tweet")
     kept = (unique_comments(stream).where(F.col("tweet").isNotNull())
-            .withColumn("text", text).where(F.size(space_tokens("text")) > min_words))
+            .withColumn("text", cleaned_once("tweet")).where(F.size(space_tokens("text")) > min_words))
     return kept.select("id", "author", "text", "replies", "score", "submission_comment_count",
                        "submission_score", F.timestamp_seconds("timestamp").alias("ts"), "forum")
 

@@ -161,3 +161,12 @@ def test_a_timed_trigger_ends_and_resumes(spark, tmp_path):
     assert counts() == {"a": 2, "b": 1}
     spark.createDataFrame([("a",)], "word string").write.mode("append").parquet(f"{tmp_path}/in")
     assert counts() == {"a": 3, "b": 1}
+
+
+def test_ingested_comments_are_cleaned_once(spark):
+    comments = spark.createDataFrame([("a", "x", "One two", 0, 0, 0, 0, 0.0, "f")],
+                                     "id string, author string, tweet string, replies int, score int, submission_comment_count int, "
+                                     "submission_score int, timestamp double, forum string")
+    rows = sc.ingest_rows(comments, min_words=1)
+    assert [r.text for r in rows.collect()] == ["one two"]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("&amp;") == 1
