@@ -293,7 +293,8 @@ def boost(texts: DataFrame, total: int, weights: np.ndarray, texts_with: np.ndar
     fit's trees, the items that they split on, and the ROC area of each fit after the ``judged`` numbers of rounds.
     """
     context = SparkSession.active().sparkContext
-    tasks = min(total // BLOCK_ROWS + 1, max(context.defaultParallelism, total // MOST_BLOCK_ROWS + 1))
+    slots = context.defaultParallelism
+    tasks = min(total // BLOCK_ROWS + 1, slots * (total // (MOST_BLOCK_ROWS * slots) + 1))  # no slot waits for a last few tasks
     shared = context.broadcast(weights)
     blocks = texts.select("label", "features", "fold").rdd.coalesce(tasks).mapPartitions(lambda rows: text_block(rows, shared.value))
     blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
